@@ -17,7 +17,7 @@ from courtside.plans.analysis import career_table
 from courtside.plans.matches import load_clean_matches
 from courtside.sources import schemas
 from courtside.sources.snapshots import publish, read_current
-from courtside.sources.storage import new_folder
+from courtside.sources.storage import materialize, new_folder
 from courtside.sources.tables import read_player_table, read_register, read_requests, table_path
 
 
@@ -30,8 +30,11 @@ def roster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refreshed_roster(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored player table with statistics refreshed from the career table."""
-    return ops.update_player_stats(roster(spark, folder), career_table(spark, folder))
+    """The stored player table with statistics refreshed from the career table.
+
+    Materialised once: it is read several times (size check, lookups, streams).
+    """
+    return materialize(ops.update_player_stats(roster(spark, folder), career_table(spark, folder)))
 
 
 def replace_player_table(players: DataFrame, table_root: str) -> DataFrame:
