@@ -60,29 +60,29 @@ def number_rows(
     keys = [F.col(c).asc() for c in by] + list(order)
     ranked = materialize(
         df.orderBy(*keys)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_rid"), 33))
+        .withColumn("__nr_rid", F.monotonically_increasing_id())
+        .withColumn("__nr_part", F.shiftright(F.col("__nr_rid"), 33))
     )
-    counts = ranked.groupBy(*by, "_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")
+    counts = ranked.groupBy(*by, "__nr_part").agg(
+        F.count(F.lit(1)).alias("__nr_n"), F.min("__nr_rid").alias("__nr_first")
     )
-    w = (Window.partitionBy(*by) if by else Window).orderBy("_part").rowsBetween(
+    w = (Window.partitionBy(*by) if by else Window).orderBy("__nr_part").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     offsets = counts.select(
-        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(by)],
-        F.col("_part").alias("_kpart"),
-        "_first",
-        (F.sum("_n").over(w) - F.col("_n")).alias("_before"),
+        *[F.col(c).alias(f"__nr_k{i}") for i, c in enumerate(by)],
+        F.col("__nr_part").alias("__nr_kpart"),
+        "__nr_first",
+        (F.sum("__nr_n").over(w) - F.col("__nr_n")).alias("__nr_before"),
     )
     offsets = materialize(offsets)
     offsets = broadcast_if_small(offsets, conf_int(df, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS))
-    cond = [ranked[c].eqNullSafe(offsets[f"_k{i}"]) for i, c in enumerate(by)]
-    cond.append(ranked["_part"] == offsets["_kpart"])
+    cond = [ranked[c].eqNullSafe(offsets[f"__nr_k{i}"]) for i, c in enumerate(by)]
+    cond.append(ranked["__nr_part"] == offsets["__nr_kpart"])
     joined = ranked.join(offsets, on=cond, how="inner")
     return joined.select(
         *[ranked[c] for c in df.columns],
-        (F.col("_before") + (F.col("_rid") - F.col("_first")) + F.lit(1)).alias(name),
+        (F.col("__nr_before") + (F.col("__nr_rid") - F.col("__nr_first")) + F.lit(1)).alias(name),
     )
 
 
@@ -105,14 +105,14 @@ def over_chunks(
         raise ValueError(f"chunk of {size} rows cannot hold a halo of {halo} rows")
     idx = F.col(position) - F.lit(1)
     chunk = F.expr(f"(`{position}` - 1) div {size}")
-    own = F.struct(chunk.alias("_chunk"), F.lit(False).alias("_halo"))
-    carried = F.struct((chunk + F.lit(1)).alias("_chunk"), F.lit(True).alias("_halo"))
+    own = F.struct(chunk.alias("__oc_chunk"), F.lit(False).alias("__oc_halo"))
+    carried = F.struct((chunk + F.lit(1)).alias("__oc_chunk"), F.lit(True).alias("__oc_halo"))
     copies = F.when(
         F.pmod(idx, F.lit(size)) >= F.lit(size - halo), F.array(own, carried)
     ).otherwise(F.array(own))
     spread = df.select("*", F.inline(copies))
-    base = Window.partitionBy(*by, "_chunk").orderBy(position)
+    base = Window.partitionBy(*by, "__oc_chunk").orderBy(position)
     out = spread.select(
-        *df.columns, *[fn(base).alias(n) for n, fn in columns.items()], "_halo"
+        *df.columns, *[fn(base).alias(n) for n, fn in columns.items()], "__oc_halo"
     )
-    return out.filter(~F.col("_halo")).drop("_halo")
+    return out.filter(~F.col("__oc_halo")).drop("__oc_halo")

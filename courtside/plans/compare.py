@@ -1,0 +1,60 @@
+"""Compare a job's DataFrame with the result of its reference SQL on DuckDB.
+
+Rows are compared as multisets (order never matters); doubles are equal when they agree to
+a relative 1e-9, dates and timestamps by value.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+from pyspark.sql import DataFrame
+
+from courtside.plans.oracles import TABLES
+
+
+def duckdb_result(sql: str, folder: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder.rstrip('/')}/{t}.parquet')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+def _norm(v, digits: int = 9):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        if v == 0:
+            return 0.0
+        return float(f"{v:.{digits}g}")
+    if hasattr(v, "isoformat") and not isinstance(v, str):
+        return v.isoformat()[:10] if type(v).__name__ == "date" else v.isoformat()
+    if isinstance(v, bool):
+        return int(v)
+    if hasattr(v, "__float__") and not isinstance(v, int):
+        return _norm(float(v), digits)
+    return v
+
+
+def rows_of(df: DataFrame):
+    return [tuple(r) for r in df.collect()]
+
+
+def compare(df: DataFrame, sql: str, folder: str, digits: int = 9) -> tuple[bool, str]:
+    """(equal, message) for the job result ``df`` against ``sql`` over ``folder``."""
+    cols, expected = duckdb_result(sql, folder)
+    got = rows_of(df)
+    if list(df.columns) != list(cols):
+        return False, f"columns differ: {df.columns} vs {cols}"
+    a = Counter(tuple(_norm(v, digits) for v in r) for r in got)
+    b = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
+    if a == b:
+        return True, f"{len(got)} rows equal"
+    only_a = list((a - b).elements())[:3]
+    only_b = list((b - a).elements())[:3]
+    return False, f"{len(got)} vs {len(expected)} rows; spark-only {only_a}; sql-only {only_b}"
