@@ -38,22 +38,59 @@ def read_table(
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(*paths)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(paths)
-        cols = []
-        for field in schema.fields:
-            if field.name in raw.columns:
-                c = F.col(f"`{field.name}`")
-                c = F.when(c.isin(*CSV_NULL_TOKENS[1:]), None).otherwise(c)
-                if isinstance(field.dataType, T.StringType):
-                    cols.append(c.alias(field.name))
-                else:
-                    cols.append(c.try_cast(field.dataType).alias(field.name))
-            else:
-                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        return raw.select(*cols)
+        groups: dict[str, list[str]] = {}
+        for path, header in csv_headers(spark, paths).items():
+            groups.setdefault(header, []).append(path)
+        frames = [_conform_csv(spark.read.option("header", True).csv(group), schema) for group in groups.values()]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """First line of every CSV file under ``paths``.
+
+    One CSV read over files with different headers would align columns by position, so
+    files are grouped by header and each group is read on its own.  Only the first line of
+    each file is opened here.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = {}
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        statuses = fs.globStatus(p) or []
+        for st in statuses:
+            files = [st] if st.isFile() else [f for f in fs.listStatus(st.getPath()) if f.isFile()
+                                              and not f.getPath().getName().startswith(("_", "."))]
+            for f in files:
+                stream = fs.open(f.getPath())
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                try:
+                    out[f.getPath().toString()] = (reader.readLine() or "").strip()
+                finally:
+                    reader.close()
+    if not out:
+        raise FileNotFoundError("no input file found")
+    return out
+
+
+def _conform_csv(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    cols = []
+    for field in schema.fields:
+        if field.name in raw.columns:
+            c = F.col(f"`{field.name}`")
+            c = F.when(c.isin(*CSV_NULL_TOKENS[1:]), None).otherwise(c)
+            cols.append(c.alias(field.name) if isinstance(field.dataType, T.StringType)
+                        else c.try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
 def read_match_layouts(
     spark: SparkSession,
     tour_paths: str | Sequence[str] = (),
