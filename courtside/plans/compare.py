@@ -45,12 +45,34 @@ def rows_of(df: DataFrame):
     return [tuple(r) for r in df.collect()]
 
 
-def compare(df: DataFrame, sql: str, folder: str, digits: int = 9) -> tuple[bool, str]:
-    """(equal, message) for the job result ``df`` against ``sql`` over ``folder``."""
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol
+    return a == b
+
+
+def compare(df: DataFrame, sql: str, folder: str, digits: int = 9, tolerance: float | None = None) -> tuple[bool, str]:
+    """(equal, message) for the job result ``df`` against ``sql`` over ``folder``.
+
+    With ``tolerance``, rows are paired after sorting on their non-float values and
+    floats may differ by that much (for results where rounding an exact half either way
+    is right).
+    """
     cols, expected = duckdb_result(sql, folder)
     got = rows_of(df)
     if list(df.columns) != list(cols):
         return False, f"columns differ: {df.columns} vs {cols}"
+    if tolerance is not None:
+        def key(r):
+            return tuple("" if isinstance(v, float) or v is None else str(v) for v in r)
+        a_rows = sorted((tuple(_norm(v) for v in r) for r in got), key=key)
+        b_rows = sorted((tuple(_norm(v) for v in r) for r in expected), key=key)
+        if len(a_rows) != len(b_rows):
+            return False, f"{len(a_rows)} vs {len(b_rows)} rows"
+        for x, y in zip(a_rows, b_rows):
+            if not all(_close(u, v, tolerance) for u, v in zip(x, y)):
+                return False, f"rows differ: {x} vs {y}"
+        return True, f"{len(a_rows)} rows equal within {tolerance}"
     a = Counter(tuple(_norm(v, digits) for v in r) for r in got)
     b = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
     if a == b:

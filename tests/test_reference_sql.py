@@ -19,8 +19,8 @@ ODD_CHECKED = (
 @pytest.mark.parametrize("name", sorted(ALL_SQL))
 def test_job_matches_reference_sql(spark, name):
     data = folder("sf0.001")
-    digits = 4 if name in APPROXIMATE else 9
-    ok, msg = compare(JOBS[name](spark, data), ALL_SQL[name], data, digits)
+    tolerance = 0.0100001 if name in APPROXIMATE else None
+    ok, msg = compare(JOBS[name](spark, data), ALL_SQL[name], data, tolerance=tolerance)
     assert ok, msg
 
 
