@@ -7,7 +7,7 @@ holdout.
 
 The budget (candidates, boosting rounds, parallel fits) comes from the session:
 ``courtside.search.candidates`` (default 2), ``courtside.gbt.rounds`` (default 20) and
-``courtside.search.parallelism`` (default 4).  The full search is 100 candidates of 1,000
+``courtside.search.parallelism`` (default 8).  The full search is 100 candidates of 1,000
 rounds.  Results are kept under the work folder, keyed by the input files and the budget,
 so jobs that only need the trained model reuse it instead of training again.
 """
@@ -44,7 +44,7 @@ SUMMARY_SCHEMA = T.StructType(
 class Budget:
     candidates: int = 2
     rounds: int = 20
-    parallelism: int = 4
+    parallelism: int = 8
 
     @staticmethod
     def from_session(spark: SparkSession) -> "Budget":
@@ -52,7 +52,7 @@ class Budget:
         return Budget(
             candidates=int(get("courtside.search.candidates", "2")),
             rounds=int(get("courtside.gbt.rounds", "20")),
-            parallelism=int(get("courtside.search.parallelism", "4")),
+            parallelism=int(get("courtside.search.parallelism", "8")),
         )
 
 
@@ -88,10 +88,11 @@ def train_and_evaluate_at(matchups: DataFrame, out: str, budget: Budget) -> Trai
     pos_weight = ml.positive_weight(train)
     train_w = materialize(ml.with_weight(train, pos_weight))
     candidates = ml.sample_candidates(budget.candidates)
-    scores = ml.random_search(train_w, candidates, budget.rounds, budget.parallelism)
+    per_fold = ml.fold_accuracies(train_w, candidates, budget.rounds, budget.parallelism)
+    scores = ml.random_search(per_fold, candidates)
     best_row = ml.best_candidate(scores).first()
     best = ml.candidate_from_row(best_row)
-    cv = ml.cv_report(train_w, best, budget.rounds, budget.parallelism)
+    cv = ml.cv_report(per_fold, best.candidate)
     model = ml.fit(train_w, best, budget.rounds)
     model_path = ml.save_model(model, f"{out}/model")
     scored = ml.probability_of_a(model, test)
