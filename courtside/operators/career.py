@@ -123,3 +123,17 @@ def missing_summary(table: DataFrame) -> DataFrame:
 def distinct_players(rows: DataFrame) -> DataFrame:
     """Distinct player names with the number of player rows carrying each."""
     return rows.groupBy("player_name").agg(F.count(F.lit(1)).alias("matches"))
+
+
+def head_to_head(rows: DataFrame) -> DataFrame:
+    """Per ordered pair (player, opponent): matches played against each other and won.
+
+    A partial aggregation on the pair, so a frequently met pair costs one partial row per
+    task; both orders of a pair appear, and the two rows' wins sum to their matches.
+    """
+    return rows.groupBy("player_name", "opponent_name").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("won_match").cast("long").alias("wins"),
+        F.min("match_date").alias("first_met"),
+        F.max("match_date").alias("last_met"),
+    )

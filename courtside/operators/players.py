@@ -58,7 +58,7 @@ def fill_height(register: DataFrame, median: float | None) -> DataFrame:
 
 
 def register_median(register: DataFrame) -> float | None:
-    """The median height as one number (a single aggregate brought to the driver)."""
+    """The median height as one number (a single aggregate brought to the Spark driver)."""
     return median_height(register).first()["median_height"]
 
 

@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "ingest_match_files": matches.ingest_match_files,
     "player_matches": matches.player_matches,
     "distinct_players": matches.distinct_players,
+    "head_to_head": matches.head_to_head,
     "chronological_order": analysis.chronological_order,
     "rolling_win_rate": analysis.rolling_win_rate,
     "rolling_serve_stats": analysis.rolling_serve_stats,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courtside.functions.columns import MATCH_STATS
 from courtside.operators import clean
 from courtside.operators.career import distinct_players as count_players
+from courtside.operators.career import head_to_head as pair_records
 from courtside.operators.history import PLAYER_MATCH_COLUMNS, player_matches as expand
 from courtside.sources.storage import new_folder
 from courtside.sources.tables import read_folder_matches
@@ -105,3 +106,8 @@ def player_matches(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct player names in the match files with their number of player rows."""
     return count_players(expand(load_clean_matches(spark, folder)))
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Head-to-head records: per ordered pair of players, matches against each other and wins."""
+    return pair_records(expand(load_clean_matches(spark, folder)))
