@@ -27,39 +27,52 @@ def surface_rate(s: str) -> Column:
     return r4(F.avg(F.when(F.col("surface") == F.lit(s), F.col("won_match"))))
 
 
-def career_columns(position: str = "seq") -> list[Column]:
-    """The aggregates of the career table, in table order (player_name excluded)."""
+def career_columns(position: str = "seq") -> dict[str, Column]:
+    """The aggregates of the career table by name, in table order (player_name excluded)."""
     wins = F.sum("won_match").cast("long")
     matches = F.count(F.lit(1))
     rate = r4(wins / matches)
-    cols = [
-        F.min("match_date").alias("career_start"),
-        F.max("match_date").alias("career_end"),
-        matches.alias("total_matches"),
-        wins.alias("total_wins"),
-        rate.alias("career_win_rate"),
-        F.min("player_rank").alias("highest_ranking"),
-        rate.alias("avg_win_rate"),
-    ]
-    cols += [latest_non_null(f"rolling_{s}", position).alias(f"latest_rolling_{s}") for s in ROLLED_STATS]
-    cols += [r4(F.avg(f"player_{s}")).alias(f"career_avg_player_{s}") for s in MATCH_STATS]
-    cols += [r4(F.avg("rolling_win_rate")).alias("career_avg_rolling_win_rate")]
-    cols += [
-        r4(F.avg(f"rolling_win_rate_{s.lower()}")).alias(f"career_avg_rolling_win_rate_{s.lower()}")
-        for s in SURFACES
-    ]
-    cols += [surface_rate(s).alias(f"{s.lower()}_win_rate") for s in SURFACES]
+    cols = {
+        "career_start": F.min("match_date"),
+        "career_end": F.max("match_date"),
+        "total_matches": matches,
+        "total_wins": wins,
+        "career_win_rate": rate,
+        "highest_ranking": F.min("player_rank"),
+        "avg_win_rate": rate,
+    }
+    cols.update({f"latest_rolling_{s}": latest_non_null(f"rolling_{s}", position) for s in ROLLED_STATS})
+    cols.update({f"career_avg_player_{s}": r4(F.avg(f"player_{s}")) for s in MATCH_STATS})
+    cols["career_avg_rolling_win_rate"] = r4(F.avg("rolling_win_rate"))
+    cols.update({
+        f"career_avg_rolling_win_rate_{s.lower()}": r4(F.avg(f"rolling_win_rate_{s.lower()}")) for s in SURFACES
+    })
+    cols.update({f"{s.lower()}_win_rate": surface_rate(s) for s in SURFACES})
     for s in ("ace", "df"):
-        cols += [
-            r4(latest_non_null(f"rolling_{s}", position)).alias(f"latest_rolling_avg_{s}"),
-            r4(F.avg(f"player_{s}")).alias(f"avg_{s}"),
-        ]
+        cols[f"latest_rolling_avg_{s}"] = r4(latest_non_null(f"rolling_{s}", position))
+        cols[f"avg_{s}"] = r4(F.avg(f"player_{s}"))
     return cols
 
 
+# Career columns that need no time order: dates, counts, rates and means.
+BASIC_COLUMNS = (
+    "career_start", "career_end", "total_matches", "total_wins", "career_win_rate", "highest_ranking",
+    "avg_win_rate",
+) + tuple(f"career_avg_player_{s}" for s in MATCH_STATS) + tuple(f"{s.lower()}_win_rate" for s in SURFACES) + (
+    "avg_ace", "avg_df",
+)
+
+
+def career_basics(rows: DataFrame) -> DataFrame:
+    """The order-free career columns straight from player rows: one partial aggregation,
+    no numbering and no windows."""
+    cols = career_columns()
+    return rows.groupBy("player_name").agg(*[cols[n].alias(n) for n in BASIC_COLUMNS])
+
+
 def career_stats(rolling: DataFrame, position: str = "seq") -> DataFrame:
     """Career table of every player (no minimum number of matches)."""
-    out = rolling.groupBy("player_name").agg(*career_columns(position))
+    out = rolling.groupBy("player_name").agg(*[c.alias(n) for n, c in career_columns(position).items()])
     return out.select(*[f.name for f in schemas.CAREER.fields])
 
 

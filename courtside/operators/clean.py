@@ -74,8 +74,10 @@ def coerce_numeric(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
     return df.withColumns({c: nan_to_null(F.col(c).try_cast("double")) for c in cols}) if cols else df
 
 
-def nan_doubles_to_null(df: DataFrame) -> DataFrame:
-    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+def nan_doubles_to_null(df: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
+    done = set(skip)
+    doubles = [f.name for f in df.schema.fields
+               if isinstance(f.dataType, (T.DoubleType, T.FloatType)) and f.name not in done]
     return df.withColumns({c: nan_to_null(F.col(c)) for c in doubles}) if doubles else df
 
 
@@ -145,9 +147,10 @@ def clean_layout(df: DataFrame) -> DataFrame:
     df = parse_match_date(df)
     df = decode_surface(df)
     df = fill_names(df)
-    df = coerce_numeric(df, [c for c in df.columns if c.startswith(("winner_", "loser_"))
-                             and any(c.endswith(s) for s in MATCH_STATS + ("rank",))])
-    df = nan_doubles_to_null(df)
+    coerced = [c for c in df.columns if c.startswith(("winner_", "loser_"))
+               and any(c.endswith(s) for s in MATCH_STATS + ("rank",))]
+    df = coerce_numeric(df, coerced)
+    df = nan_doubles_to_null(df, coerced)
     return _conform(df, schemas.CLEAN_MATCHES)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import MATCH_STATS, ROLLED_STATS, SURFACES, strip_ws
-from courtside.operators.sequence import number_rows, over_chunks
+from courtside.operators.sequence import windowed
 
 PLAYER_MATCH_COLUMNS = (
     "tourney_id", "match_num", "match_date", "surface", "player_name", "opponent_name",
@@ -56,16 +56,14 @@ def player_matches(matches: DataFrame) -> DataFrame:
 
 def number_player_rows(rows: DataFrame, name: str = "seq") -> DataFrame:
     """Number each player's rows 1, 2, ... in time order."""
-    return number_rows(rows, ["player_name"], time_order(), name)
+    return windowed(rows, ["player_name"], time_order(), name, 0, {})
 
 
-def rolling_form(numbered: DataFrame, window: int = 20, position: str = "seq") -> DataFrame:
-    """Rolling means over each row and the ``window - 1`` rows before it of the player.
-
-    Adds the rolling win rate, the win rate on each surface among those rows (rows of
-    other surfaces still take a place) and the rolling mean of the seven serve
-    statistics.  Means skip NULL and are NULL when nothing is left.
-    """
+def rolling_columns(window: int) -> dict:
+    """Rolling means over each row and the ``window - 1`` rows before it of the player:
+    win rate, win rate on each surface among those rows (other surfaces still take a
+    place) and the seven serve statistics.  Means skip NULL and are NULL when nothing is
+    left."""
     if window < 1:
         raise ValueError("window must be at least 1")
 
@@ -79,12 +77,18 @@ def rolling_form(numbered: DataFrame, window: int = 20, position: str = "seq") -
         )
     for s in ROLLED_STATS:
         cols[f"rolling_{s}"] = mean(F.col(f"player_{s}"))
-    return over_chunks(numbered, ["player_name"], position, window - 1, cols)
+    return cols
+
+
+def rolling_form(rows: DataFrame, window: int = 20, position: str = "seq") -> DataFrame:
+    """Player rows with their time-order position and rolling form, in one window pass
+    (hot players split into bounded chunks)."""
+    return windowed(rows, ["player_name"], time_order(), position, window - 1, rolling_columns(window))
 
 
 def rolling_table(matches: DataFrame, window: int = 20) -> DataFrame:
     """Player rows of the cleaned matches with their position ``seq`` and rolling form."""
-    return rolling_form(number_player_rows(player_matches(matches)), window)
+    return rolling_form(player_matches(matches), window)
 
 
 def normalised_surface(c: Column) -> Column:
@@ -101,9 +105,8 @@ def rolling_surface_partitioned(rows: DataFrame, window: int = 20) -> DataFrame:
     norm = normalised_surface(F.col("surface"))
     known = rows.withColumn("_surface", norm).filter(F.col("_surface").isin(*SURFACES))
     other = rows.filter(~F.coalesce(norm.isin(*SURFACES), F.lit(False)))
-    numbered = number_rows(known, ["player_name", "_surface"], time_order(), "_sseq")
-    rated = over_chunks(
-        numbered, ["player_name", "_surface"], "_sseq", window - 1,
+    rated = windowed(
+        known, ["player_name", "_surface"], time_order(), "_sseq", window - 1,
         {"_rate": lambda w: F.avg("won_match").over(w.rowsBetween(-(window - 1), 0))},
     )
     names = [f"rolling_win_rate_{s.lower()}" for s in SURFACES]
@@ -115,14 +118,14 @@ def rolling_surface_partitioned(rows: DataFrame, window: int = 20) -> DataFrame:
     return rated.unionByName(other)
 
 
-def pre_match_form(numbered: DataFrame, window: int = 20, position: str = "seq") -> DataFrame:
+def pre_match_form(rows: DataFrame, window: int = 20, position: str = "seq") -> DataFrame:
     """Form over the up to ``window`` rows just before each row, excluding the row itself."""
 
     def frame(w):
         return w.rowsBetween(-window, -1)
 
-    return over_chunks(
-        numbered, ["player_name"], position, window,
+    return windowed(
+        rows, ["player_name"], time_order(), position, window,
         {
             "prior_matches": lambda w: F.count(F.lit(1)).over(frame(w)),
             "prior_win_rate": lambda w: F.avg("won_match").over(frame(w)),

@@ -116,3 +116,49 @@ def over_chunks(
         *df.columns, *[fn(base).alias(n) for n, fn in columns.items()], "__oc_halo"
     )
     return out.filter(~F.col("__oc_halo")).drop("__oc_halo")
+
+
+def hot_groups(df: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """Groups with more than ``limit`` rows (a partial aggregation: one row per group)."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("__hot_n")).filter(F.col("__hot_n") > F.lit(limit)).select(*by)
+
+
+def windowed(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    position: str,
+    halo: int,
+    columns: Mapping[str, Callable[[WindowSpec], Column]],
+    chunk_rows: int | None = None,
+) -> DataFrame:
+    """Number each group's rows by ``order`` into ``position`` and add window ``columns``.
+
+    Groups of at most ``chunk_rows`` rows take the direct path: one hash exchange on the
+    group and one window pass computing the position and every frame.  Larger (hot) groups
+    are split: they are numbered by :func:`number_rows` and windowed by :func:`over_chunks`,
+    so no task holds more than ``chunk_rows`` rows of a group.  A counting aggregation
+    decides which groups are hot; when none is, the data is not split at all.
+    """
+    by = list(by)
+    size = chunk_rows or conf_int(df, CHUNK_ROWS_CONF, DEFAULT_CHUNK_ROWS)
+    hot = hot_groups(df, by, size)
+    n_hot = hot.count()
+
+    def direct(part: DataFrame) -> DataFrame:
+        base = Window.partitionBy(*by).orderBy(*order)
+        return part.select(
+            *part.columns,
+            F.row_number().over(base).cast("long").alias(position),
+            *[fn(base).alias(n) for n, fn in columns.items()],
+        )
+
+    if n_hot == 0:
+        return direct(df)
+    hot = materialize(hot)
+    keys = F.broadcast(hot) if n_hot <= conf_int(df, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS) else hot
+    cold = df.join(keys, by, "left_anti")
+    big = df.join(keys, by, "left_semi")
+    numbered = number_rows(big, by, order, position)
+    split = over_chunks(numbered, by, position, halo, columns, size)
+    return direct(cold).unionByName(split.select(*direct(cold).columns))

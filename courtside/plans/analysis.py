@@ -39,7 +39,8 @@ def numbered_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_with_position(spark: SparkSession, folder: str, window: int = 20) -> DataFrame:
-    return rolling_form(numbered_rows(spark, folder), window)
+    """Player rows with their per-player position ``seq`` and rolling form."""
+    return rolling_form(player_matches(load_clean_matches(spark, folder)), window)
 
 
 def rolling_export(rolling: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def analyse(
     seed: int = 42,
 ) -> AnalysisResult:
     """The career pipeline on an already cleaned match table, without writing."""
-    rolling = rolling_form(number_player_rows(player_matches(matches)), window)
+    rolling = rolling_form(player_matches(matches), window)
     missing = ops.missing_summary(rolling_export(rolling))
     if drop_na:
         rolling = ops.drop_incomplete(rolling)
@@ -164,7 +165,7 @@ def rolling_surface_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pre_match_form(spark: SparkSession, folder: str) -> DataFrame:
-    return prior_form(numbered_rows(spark, folder), 20).select(
+    return prior_form(player_matches(load_clean_matches(spark, folder)), 20).select(
         *ROW_KEY, "prior_matches", "prior_win_rate", "prior_ace", "prior_1st_serve_won"
     )
 
@@ -173,8 +174,12 @@ def _career(spark: SparkSession, folder: str, window: int = 20) -> DataFrame:
     return ops.career_stats(rolling_with_position(spark, folder, window))
 
 
+def _basics(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.career_basics(player_matches(load_clean_matches(spark, folder)))
+
+
 def career_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _career(spark, folder).select(
+    return _basics(spark, folder).select(
         "player_name", "career_start", "career_end", "total_matches", "total_wins",
         "career_win_rate", "highest_ranking", "avg_win_rate",
     )
@@ -185,7 +190,7 @@ def latest_form(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def career_serve_averages(spark: SparkSession, folder: str) -> DataFrame:
-    return _career(spark, folder).select("player_name", *[f"career_avg_player_{s}" for s in MATCH_STATS])
+    return _basics(spark, folder).select("player_name", *[f"career_avg_player_{s}" for s in MATCH_STATS])
 
 
 def career_other_averages(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +201,7 @@ def career_other_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surface_win_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return _career(spark, folder).select("player_name", *[f"{s.lower()}_win_rate" for s in SURFACES])
+    return _basics(spark, folder).select("player_name", *[f"{s.lower()}_win_rate" for s in SURFACES])
 
 
 def ace_df_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import clean, impute, matchups, metrics, players, requests
 from courtside.operators.career import career_stats
-from courtside.operators.history import number_player_rows, rolling_form, rolling_surface_partitioned
+from courtside.operators.history import rolling_form, rolling_surface_partitioned
 from courtside.sources import schemas
 
 D = dt.date
@@ -34,7 +34,7 @@ CASE = [(1, "Hard", 1, 10), (2, "Clay", 0, None), (3, "Clay", 1, 4), (4, "Hard",
 
 def test_rolling_window_of_two(spark):
     rows = player_rows(spark, CASE)
-    rolled = rolling_form(number_player_rows(rows), window=2).orderBy("seq").collect()
+    rolled = rolling_form(rows, window=2).orderBy("seq").collect()
     assert [r.rolling_win_rate for r in rolled] == [1.0, 0.5, 0.5, 0.5, 0.5]
     assert [r.rolling_ace for r in rolled] == [10.0, 10.0, 4.0, 4.0, None]
     assert [r.rolling_win_rate_hard for r in rolled] == [1.0, 1.0, None, 0.0, 0.0]
@@ -43,7 +43,7 @@ def test_rolling_window_of_two(spark):
 
 
 def test_career_of_the_worked_player(spark):
-    c = career_stats(rolling_form(number_player_rows(player_rows(spark, CASE)), 2)).first()
+    c = career_stats(rolling_form(player_rows(spark, CASE), 2)).first()
     assert (c.total_matches, c.total_wins, c.career_win_rate) == (5, 3, 0.6)
     assert c.career_avg_player_ace == 7.0 and c.latest_rolling_ace == 4.0
     assert (c.hard_win_rate, c.clay_win_rate, c.grass_win_rate) == (0.5, 0.5, None)
@@ -51,7 +51,7 @@ def test_career_of_the_worked_player(spark):
 
 def test_one_win_in_32_rounds_half_to_even(spark):
     rows = player_rows(spark, [(i, "Hard", 1 if i == 1 else 0, None) for i in range(1, 33)])
-    assert career_stats(rolling_form(number_player_rows(rows), 20)).first().career_win_rate == 0.0312
+    assert career_stats(rolling_form(rows, 20)).first().career_win_rate == 0.0312
 
 
 def test_dates(spark):

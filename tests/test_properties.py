@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from conftest import folder
 from courtside.operators import impute
 from courtside.operators.career import career_stats
-from courtside.operators.history import number_player_rows, player_matches, rolling_form
+from courtside.operators.history import player_matches, rolling_form
 from courtside.operators.matchups import players_by_name, attach_players, orient, matchup_identity, stat_differences
-from courtside.operators.sequence import number_rows, over_chunks
+from courtside.operators.sequence import number_rows, over_chunks, windowed
 from courtside.operators.split import stratified_folds, stratified_split
 from courtside.plans.features import matchups_as_stored
 from courtside.plans.matches import load_clean_matches
@@ -50,6 +50,29 @@ def test_chunked_window_equals_one_partition(spark):
     assert a == b and len(a) == 3000
 
 
+def test_hot_groups_split_gives_the_same_windows(spark):
+    df = skewed(spark).withColumn("uid", F.monotonically_increasing_id())
+    order = [F.col("t").asc(), F.col("uid").asc()]
+    cols = {"m": lambda w: F.avg("x").over(w.rowsBetween(-4, 0))}
+    split = windowed(df, ["key"], order, "pos", 4, cols, chunk_rows=50)
+    direct = windowed(df, ["key"], order, "pos", 4, cols, chunk_rows=10**9)
+    a = sorted(map(tuple, split.select("uid", "pos", "m").collect()))
+    b = sorted(map(tuple, direct.select("uid", "pos", "m").collect()))
+    assert a == b and len(a) == 3000
+
+
+def test_career_the_same_when_every_player_is_hot(spark):
+    m = load_clean_matches(spark, folder("sf0.001"))
+    normal = career_stats(rolling_form(player_matches(m), 20))
+    spark.conf.set("courtside.window.chunkRows", "25")
+    try:
+        chunked = career_stats(rolling_form(player_matches(m), 20))
+        rows = sorted(map(tuple, chunked.collect()))
+    finally:
+        spark.conf.unset("courtside.window.chunkRows")
+    assert rows == sorted(map(tuple, normal.collect()))
+
+
 def test_two_rows_per_match_and_wins_equal_losses(spark):
     m = load_clean_matches(spark, folder("sf0.001"))
     rows = player_matches(m)
@@ -60,8 +83,8 @@ def test_two_rows_per_match_and_wins_equal_losses(spark):
 
 def test_rates_in_unit_interval_and_repartition_invariant(spark):
     m = load_clean_matches(spark, folder("sf0.001"))
-    base = career_stats(rolling_form(number_player_rows(player_matches(m)), 20))
-    again = career_stats(rolling_form(number_player_rows(player_matches(m.repartition(13, "score"))), 20))
+    base = career_stats(rolling_form(player_matches(m), 20))
+    again = career_stats(rolling_form(player_matches(m.repartition(13, "score")), 20))
     assert sorted(map(tuple, base.collect())) == sorted(map(tuple, again.collect()))
     bad = base.filter((F.col("career_win_rate") < 0) | (F.col("career_win_rate") > 1)).count()
     assert bad == 0
