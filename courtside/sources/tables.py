@@ -138,3 +138,26 @@ def read_player_table(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 def read_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Prediction requests in arrival order."""
     return read_table(spark, path, schemas.PREDICT_REQUESTS, fmt)
+
+
+def read_player_table_jdbc(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """The stored player table read from a database over JDBC, typed like the Parquet
+    table, with database NaN statistics read as NULL."""
+    raw = spark.read.jdbc(url, table, properties=properties or {})
+    return raw.select(
+        *[
+            (nan_to_null(F.col(f.name).cast("double")) if isinstance(f.dataType, T.DoubleType)
+             else F.col(f.name).cast(f.dataType)).alias(f.name)
+            for f in schemas.PLAYER_TABLE.fields
+        ]
+    )
+
+
+def replace_player_table_jdbc(
+    players: DataFrame, url: str, table: str, properties: dict[str, str] | None = None
+) -> None:
+    """Replace every row of a database player table in one overwrite; ``truncate`` keeps
+    the table definition and its grants."""
+    players.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=properties or {})

@@ -1,4 +1,4 @@
-"""Compare a job's DataFrame with the result of its reference SQL on DuckDB.
+"""Test helper: compare a job's DataFrame with the result of its reference SQL on DuckDB.
 
 Rows are compared as multisets (order never matters); doubles are equal when they agree to
 a relative 1e-9, dates and timestamps by value.

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import folder, odd_folder
 from courtside.plans.catalog import JOBS
-from courtside.plans.compare import compare
+from sql_compare import compare
 from courtside.plans.oracles import ALL_SQL, APPROXIMATE
 
 # Jobs also checked on the odd tables (nulls, repeated rows, repeated keys).
