@@ -156,3 +156,36 @@ def test_knn_worked_example():
     assert got[0] == pytest.approx(14.2857, abs=1e-4)
     assert got[1] == pytest.approx(10.0)
     assert got[2] == pytest.approx(23.3333, abs=1e-4)
+
+
+def test_vectorised_fill_equals_one_row_at_a_time():
+    import numpy as np
+
+    rnd = np.random.default_rng(5)
+    donors = rnd.integers(0, 4, size=(300, 4)).astype(float)
+    donors[rnd.random(donors.shape) < 0.2] = np.nan
+    rows = rnd.integers(0, 4, size=(60, 4)).astype(float)
+    rows[rnd.random(rows.shape) < 0.3] = np.nan
+    dist = impute._distances(rows, donors)
+    has = ~np.isnan(donors[:, 3])
+    block = impute.fill_block(dist, donors[:, 3], has, 5)
+    for i in range(len(rows)):
+        chosen = impute._neighbours(dist[i], has, 5)
+        d, v = dist[i, chosen], donors[chosen, 3]
+        if np.all(np.isnan(d)):
+            want = donors[has, 3].mean()
+        elif np.any(d == 0):
+            want = v[d == 0].mean()
+        else:
+            ok = ~np.isnan(d)
+            want = (v[ok] / d[ok]).sum() / (1 / d[ok]).sum()
+        assert block[i] == pytest.approx(want)
+
+
+def test_nearest_k_orders_by_distance_then_donor():
+    import numpy as np
+
+    dist = np.array([[3.0, 1.0, np.nan, 1.0, 0.5], [2.0, 2.0, 2.0, 2.0, 2.0]])
+    idx, d = impute.nearest_k(dist, 3)
+    assert idx.tolist() == [[4, 1, 3], [0, 1, 2]]
+    assert d.tolist() == [[0.5, 1.0, 1.0], [2.0, 2.0, 2.0]]
