@@ -139,13 +139,24 @@ def _input_key(spark: SparkSession, folder: str, budget: Budget) -> str:
 
 
 def trained_model(spark: SparkSession, folder: str, budget: Budget | None = None) -> Trained:
-    """The trained model of ``folder``: reused when the same inputs and budget were trained."""
+    """The trained model of ``folder``: reused when the same inputs and budget were trained.
+
+    Training writes into a private folder that is then renamed into place in one step, so
+    concurrent jobs never see or overwrite a half-written model; a job that loses the race
+    loads the winner's.
+    """
     budget = budget or Budget.from_session(spark)
     out = f"{work_dir(spark)}/models/{_input_key(spark, folder, budget)}"
-    fs, p = _fs(spark, f"{out}/curve/_SUCCESS")
-    if fs.exists(p):
+    fs, done = _fs(spark, out)
+    if fs.exists(done):
         return load_trained(spark, out)
-    return train_and_evaluate_at(training_matchups(spark, folder), out, budget)
+    private = new_folder(spark, "training")
+    train_and_evaluate_at(training_matchups(spark, folder), private, budget)
+    _, src = _fs(spark, private)
+    fs.mkdirs(done.getParent())
+    if not fs.rename(src, done) and not fs.exists(done):
+        raise RuntimeError(f"could not publish the trained model at {out}")
+    return load_trained(spark, out)
 
 
 # ---------------------------------------------------------------- jobs (spark, folder)
