@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import COURT_COLUMNS, MATCH_STATS, PROFILE_STATS, ROLLED_STATS, SURFACES, r4
-from courtside.operators.sequence import number_rows
+from courtside.operators.sequence import windowed
 from courtside.sources import schemas
 
 
@@ -87,8 +87,9 @@ def drop_incomplete(rolling: DataFrame, subset: Sequence[str] = ("rolling_win_ra
 
 
 def rank_column(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Number rows 1, 2, ... globally by ``order`` without gathering them in one task."""
-    return number_rows(df, [], order, name)
+    """Number rows 1, 2, ... globally by ``order``.  A table that fits one chunk is ranked
+    by one window; a larger one by the distributed numbering, never in one task."""
+    return windowed(df, [], order, name, 0, {})
 
 
 def career_leaderboard(career: DataFrame) -> DataFrame:

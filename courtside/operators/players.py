@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import PLAYER_STAT_COLUMNS, nan_to_null, strip_ws
 from courtside.operators.career import career_profile
-from courtside.operators.sequence import number_rows
+from courtside.operators.sequence import windowed
 from courtside.sources import schemas
 
 PLAYER_COLUMNS = tuple(f.name for f in schemas.PLAYER_TABLE.fields)
@@ -70,7 +70,7 @@ def build_players(register: DataFrame) -> DataFrame:
     """
     filled = fill_height(register, register_median(register))
     named = drop_nameless(with_full_name(filled, "name"), "name")
-    numbered = number_rows(named, [], [F.col("player_id").asc()], "id")
+    numbered = windowed(named, [], [F.col("player_id").asc()], "id", 0, {})
     return numbered.select(
         "id", "name", hand_flag(F.col("hand")).alias("hand"), "height",
         *[F.lit(None).cast("double").alias(c) for c in PLAYER_STAT_COLUMNS],
@@ -100,7 +100,7 @@ def lookup_players(players: DataFrame, names: DataFrame, name_col: str = "asked_
 
 def list_players(players: DataFrame) -> DataFrame:
     """Every stored name numbered by binary order, duplicates kept."""
-    return number_rows(players.select("name"), [], [F.col("name").asc()], "position").select("position", "name")
+    return windowed(players.select("name"), [], [F.col("name").asc()], "position", 0, {}).select("position", "name")
 
 
 def update_player_stats(players: DataFrame, career: DataFrame) -> DataFrame:

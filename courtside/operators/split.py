@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import tag_hash
-from courtside.operators.sequence import number_rows
+from courtside.operators.sequence import windowed
 
 SPLIT_TAG = "split6"
 
@@ -37,7 +37,7 @@ def class_quotas(df: DataFrame, label: str = "target", test_size: float = 0.1) -
 
 def rank_in_class(df: DataFrame, label: str = "target", key: str = "match_id", tag: str = SPLIT_TAG) -> DataFrame:
     """Position of each row in its class, ordered by h(tag, key) then key."""
-    return number_rows(df, [label], [tag_hash(tag, F.col(key)).asc(), F.col(key).asc()], "_class_rank")
+    return windowed(df, [label], [tag_hash(tag, F.col(key)).asc(), F.col(key).asc()], "_class_rank", 0, {})
 
 
 def stratified_split(
