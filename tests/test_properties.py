@@ -97,9 +97,11 @@ def test_swapping_players_negates_differences(spark):
                             "player_a_name", "player_b_name")
     swapped = joined.select("match_id", *[F.col(c).alias(c.replace("a_", "@").replace("b_", "a_").replace("@", "b_"))
                                           for c in joined.columns if c.startswith(("a_", "b_"))])
-    fwd = joined.select("match_id", *stat_differences()).filter(F.col("diff_height").isNotNull())
-    back = swapped.select("match_id", *[(-c) for c in stat_differences()])
-    assert sorted(map(tuple, fwd.collect()))[:200] == sorted(map(tuple, back.collect()))[:200]
+    fwd = sorted(map(tuple, joined.select("match_id", *stat_differences()).collect()))
+    back = sorted(map(tuple, swapped.select("match_id", *[(-c) for c in stat_differences()]).collect()))
+    # back holds minus the differences of the swapped pairs, so it must equal fwd row for row.
+    assert len(fwd) == len(back) == joined.count()
+    assert fwd == back
 
 
 def test_folds_partition_training_rows(spark):
