@@ -26,9 +26,10 @@ from courtside.llm.tables import hashed_sample
 
 UNKNOWN = "und"
 LONGEST = 5
-FIT_ROWS = 20_000
+FIT_ROWS = 10_000
 ENTRIES = 20_000
 CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 500
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -59,35 +60,49 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams: one row per entry, one column per language."""
+    """Log frequencies: row 0 is all zeros, every other row one word or n-gram, each column a language."""
 
     def __init__(self, counts: list[tuple[str, int, str, int, int]]) -> None:
         """``counts``: (language, size, part, count, count of all parts of that language and size)."""
         self.langs = sorted({c[0] for c in counts})
         column = {lang: i for i, lang in enumerate(self.langs)}
         self.rows: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+        used = 0
         for _, size, part, _, _ in counts:
-            self.rows[size].setdefault(part, len(self.rows[size]))
-        self.logs = []
+            if part not in self.rows[size]:
+                used += 1
+                self.rows[size][part] = used
+        found = np.zeros((1 + used, len(self.langs)))
+        total = np.ones_like(found)
         for size, rows in enumerate(self.rows):
-            found = np.zeros((len(rows), len(self.langs)))
-            total = np.ones(len(self.langs))
-            for lang, own, part, n, whole in counts:
-                if own == size:
-                    found[rows[part], column[lang]] = n
-                    total[column[lang]] = whole
-            self.logs.append(np.log((found + 0.5) / (total + 0.5 * len(rows) + 1)))
-
-    def word(self, word: str) -> np.ndarray:
-        """What one word adds to each language; zeros when nothing of it is known."""
-        row = self.rows[0].get(word)
-        if row is not None:
-            return self.logs[0][row]
-        for n in range(LONGEST, 0, -1):
-            known = [r for r in map(self.rows[n].get, _parts(word, n)) if r is not None]
-            if known:
-                return self.logs[n][known].mean(axis=0)
-        return np.zeros(len(self.langs))
+            total[list(rows.values())] = 1 + 0.5 * len(rows)
+        whole = {(lang, size): n for lang, size, _, _, n in counts}
+        for (lang, size), n in whole.items():
+            total[list(self.rows[size].values()), column[lang]] += n
+        for lang, size, part, n, _ in counts:
+            found[self.rows[size][part], column[lang]] = n
+        self.logs = np.log((found + 0.5) / total)
+        self.logs[0] = 0
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """What each word adds to each language; zeros when nothing of it is known."""
+        rows: list[int] = []
+        starts = []
+        for word in words:
+            starts.append(len(rows))
+            row = self.rows[0].get(word)
+            if row is not None:
+                rows.append(row)
+                continue
+            for n in range(LONGEST, 0, -1):
+                find = self.rows[n]
+                known = [find[part] for part in _parts(word, n) if part in find]
+                if known:
+                    rows += known
+                    break
+            else:
+                rows.append(0)
+        return np.add.reduceat(self.logs[rows], starts) / np.diff([*starts, len(rows)])[:, None]
 
 
 def fit_language_model(docs: DataFrame, fit_rows: int = FIT_ROWS, entries: int = ENTRIES) -> LanguageModel:
@@ -108,30 +123,28 @@ def fit_language_model(docs: DataFrame, fit_rows: int = FIT_ROWS, entries: int =
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The given rows and columns plus ``lang_pred`` and ``score``, the share of the likelihood it has."""
     shared = docs.sparkSession.sparkContext.broadcast((model.langs, model.rows, model.logs))
-    look_up, unknown, letters, most = LanguageModel.word, UNKNOWN, _LETTERS, CACHED_WORDS
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = LanguageModel.__new__(LanguageModel)
         own.langs, own.rows, own.logs = shared.value
         place: dict[str, int] = {}
-        scores = np.zeros((1024, len(own.langs)))
-        for batch in batches:
+        scores = np.zeros((0, len(own.langs)))
+        for batch in (b[at : at + TEXTS_AT_ONCE] for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            counts = [Counter(_LETTERS.findall((t or "").lower())) for t in batch.column("text").to_pylist()]
+            if len(place) > CACHED_WORDS:
+                place, scores = {}, scores[:0]
+            new = list(set().union(*counts) - place.keys()) if own.langs else []
+            if new:
+                place.update(zip(new, range(len(place), len(place) + len(new))))
+                scores = np.concatenate([scores, own.words(new)])
             langs, shares = [], []
-            for text in batch.column("text").to_pylist():
-                counts = Counter(letters.findall((text or "").lower()))
-                if not own.langs or not any(c.isalpha() for w in counts for c in w):
-                    langs.append(unknown)
+            for seen in counts:
+                if not own.langs or not any(c.isalpha() for w in seen for c in w):
+                    langs.append(UNKNOWN)
                     shares.append(0.0)
                     continue
-                if len(place) > most:
-                    place.clear()
-                for word in counts.keys() - place.keys():
-                    if len(place) == len(scores):
-                        scores = np.concatenate([scores, np.zeros_like(scores)])
-                    scores[len(place)] = look_up(own, word)
-                    place[word] = len(place)
-                at = np.fromiter(map(place.__getitem__, counts), np.int64, len(counts))
-                total = np.fromiter(counts.values(), np.float64, len(counts)) @ scores[at]
+                at = np.fromiter(map(place.__getitem__, seen), np.int64, len(seen))
+                total = np.fromiter(seen.values(), np.float64, len(seen)) @ scores[at]
                 best = int(total.argmax())
                 langs.append(own.langs[best])
                 shares.append(float(1 / np.exp(total - total[best]).sum()))
