@@ -13,8 +13,9 @@ Two texts link when their sets share at least ``percent`` % of their union.  No
 5. What is left is decided by intersecting the sorted shingle arrays.
 
 Small tiles give all their pairs.  In a large one, usually many near copies of one text, each set is
-first compared with one leader and with its neighbour.  Only if that leaves the tile in several
-components are the sets of different components compared, in blocks.
+first compared with one leader and with its neighbour.  If that leaves the tile in several
+components, each set meets its most likely partner, and at last all sets of different components are
+compared, in blocks.
 
 Texts without words, null ones too, have no shingles and link with nothing.  Rows with a null id are
 kept but never name a component.  An empty table gives an empty result.
@@ -204,8 +205,8 @@ def _words64(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of sets that are similar, by the bound of their bitmaps and then by their shingles."""
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the bound of their bitmaps does not rule out."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,6 +216,31 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) ->
                 batch = batch.filter(pa.array(_similar(most, n_a, n_b, percent)))
             yield batch.select(["a", "b"])
 
+    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
+    return stored(both.mapInArrow(bound, "a long, b long"), "near-pairs")
+
+
+def _shingles(wanted: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``set_id`` and the sorted ``shingles`` of the wanted sets, from one text of each."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            # A repeated id can bring other texts along; only the set that was asked for counts.
+            pairs = zip(batch.column("set_id").to_pylist(), shingle_sets(batch.column("text"), hasher))
+            own = [(i, s.tobytes()) for i, s in pairs if len(s) and _identity(s) == i]
+            yield _batches(own, pa.schema([("set_id", pa.int64()), ("shingles", pa.binary())]))
+
+    ids = sets.join(wanted.distinct(), "set_id", "left_semi").select("set_id", F.col("first_id").alias("doc_id"))
+    texts = docs.join(ids, "doc_id").select("set_id", "text")
+    return stored(texts.mapInArrow(read, "set_id long, shingles binary"), "shingles")
+
+
+def _links(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets that are similar, by their shingles."""
+
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -224,30 +250,21 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) ->
                 keep.append(bool(_similar((y[at] == x).sum(), len(x), len(y), percent)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            # A repeated id can bring other texts along; only the set that was asked for counts.
-            pairs = zip(batch.column("set_id").to_pylist(), shingle_sets(batch.column("text"), hasher))
-            own = [(i, s.tobytes()) for i, s in pairs if len(s) and _identity(s) == i]
-            yield _batches(own, pa.schema([("set_id", pa.int64()), ("shingles", pa.binary())]))
-
-    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
-    near = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(bound, "a long, b long"), "near-pairs")
-    ends = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
-    wanted = sets.join(ends, "set_id", "left_semi").select("set_id", F.col("first_id").alias("doc_id"))
-    texts = docs.join(wanted, "doc_id").select("set_id", "text")
-    arrays = stored(texts.mapInArrow(shingles, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingles")
-    both = near.join(arrays.toDF("a", "x"), "a").join(arrays.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    both = pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return stored(both.mapInArrow(intersect, "a long, b long"), "similar")
 
 
-def _across(tiles: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs of large tiles whose ends are in different components and pass the bound of their bitmaps."""
-    members = tiles.select(F.xxhash64("tile").alias("tile"), F.size("tile").alias("size"), F.explode("tile").alias("set_id")).distinct()
-    known = members.join(joined.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    known = stored(known, "tiles")
+def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components; the others could add nothing."""
+    for end in ("a", "b"):
+        pairs = pairs.join(joined.toDF(end, f"of_{end}"), end, "left")
+    return pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
+def _across(tiles: DataFrame, sets: DataFrame, joined: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of large tiles (``tile``, ``size``, ``set_id``) whose ends are in different components and pass
+    the bound of their bitmaps; with ``nearest``, only the best partner of each set in a tile."""
+    known = tiles.join(joined.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     split = known.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("tile")
     blocks = F.ceil(F.col("size") / F.lit(TILE_BLOCK)).cast("long")
     rows = known.join(split, "tile").join(sets.select("set_id", "n", "bits"), "set_id").withColumn("own", F.pmod(F.xxhash64("set_id"), blocks))
@@ -256,21 +273,32 @@ def _across(tiles: DataFrame, sets: DataFrame, joined: DataFrame, percent: int)
 
     def compare(block: pa.Table) -> pa.Table:
         sets, part, n, own = (block[c].to_numpy() for c in ("set_id", "component", "n", "own"))
-        i, bits = block["i"][0].as_py(), _words64(block["bits"].combine_chunks())
+        within, bits = block["i"][0].as_py() == block["j"][0].as_py(), _words64(block["bits"].combine_chunks())
         order = np.argsort(n, kind="stable")
         sets, part, n, own, bits = sets[order], part[order], n[order], own[order], bits[order]
         last = np.searchsorted(percent * n, 100 * n, "right")  # the band of sizes above each set
         found = [np.zeros((0, 2), np.int64)]
-        within = block["j"][0].as_py() == i
+        best, partner = np.zeros(len(n)), np.full(len(n), -1)
         for k in range(len(n)):
             at = np.arange(k + 1, last[k])
             at = at[(part[at] != part[k]) & (within | (own[at] != own[k]))]
-            at = at[_similar(most_shared(bits[k], bits[at], n[k], n[at]), n[k], n[at], percent)]
-            found.append(np.c_[np.full(len(at), sets[k]), sets[at]])
+            most = most_shared(bits[k], bits[at], n[k], n[at])
+            likely = _similar(most, n[k], n[at], percent)
+            at, most = at[likely], most[likely]
+            if not nearest:
+                found.append(np.c_[np.full(len(at), sets[k]), sets[at]])
+            elif len(at):
+                share = most / (n[k] + n[at] - most)
+                better = at[share > best[at]]
+                best[better], partner[better] = share[share > best[at]], k
+                if share.max() > best[k]:
+                    best[k], partner[k] = share.max(), at[share.argmax()]
+        if nearest:
+            found.append(np.c_[sets, sets[partner]][partner >= 0])
         pairs = np.concatenate(found)
         return pa.table([pa.array(pairs.min(1)), pa.array(pairs.max(1))], ["a", "b"])
 
-    return rows.groupBy("tile", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    return stored(rows.groupBy("tile", "i", "j").applyInArrow(compare, "a long, b long").distinct(), "pairs-across")
 
 
 def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -283,14 +311,24 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     held = rows.filter("set_id is not null").withColumnRenamed("doc_id", "first_id")
     sets = stored(held.join(first, ["set_id", "first_id"]).dropDuplicates(["set_id"]), "distinct-sets")
 
-    tiles = stored(_tiles(_postings(docs, _rarity(described), percent), percent), "pairs")
-    links = _links(tiles.filter("a is not null").select("a", "b").distinct(), sets, docs, percent)
-    large = tiles.filter("tile is not null").select("tile")
-    joined = stored(components(links), "joined")
+    found = stored(_tiles(_postings(docs, _rarity(described), percent), percent), "pairs")
+    pairs = _possible(found.filter("a is not null").select("a", "b").distinct(), sets, percent)
+    large = found.filter("tile is not null").select(F.xxhash64("tile").alias("tile"), F.size("tile").alias("size"), F.explode("tile").alias("set_id"))
+    large = stored(large.distinct(), "tiles")
+    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).union(large.select("set_id"))
+    shingles = _shingles(ends, sets, docs)
+
+    # One pair for each set first: it joins most near copies, and pairs inside a component need no test.
+    links = _links(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), shingles, percent)
+    joined = stored(components(links), "components")
+    rounds = [lambda: stored(_apart(pairs, joined), "apart")]
     if not large.isEmpty():
-        more = stored(_across(large, sets, joined, percent), "pairs-across")
-        if not more.isEmpty():
-            joined = stored(components(links.union(_links(more, sets, docs, percent))), "joined")
+        rounds += [lambda nearest=nearest: _across(large, sets, joined, percent, nearest) for nearest in (True, False)]
+    for more in rounds:
+        left = more()
+        if not left.isEmpty():
+            links = links.union(_links(left, shingles, percent))
+            joined = stored(components(links), "components")
 
     label = sets.join(joined.withColumnRenamed("id", "set_id"), "set_id", "left").select("set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
     smallest = label.groupBy("component").agg(F.min("first_id").alias("component_id"))
