@@ -20,6 +20,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--window", type=int, default=25, help="matches per rolling value of full_analysis")
+    parser.add_argument("--min-matches", type=int, default=50, help="fewest matches of a player in full_analysis")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
 
@@ -31,7 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder")
     spark = SparkSession.builder.appName(f"courtside-{args.job}").getOrCreate()
-    df = JOBS[args.job](spark, args.folder)
+    own = {"window": args.window, "min_matches": args.min_matches} if args.job == "full_analysis" else {}
+    df = JOBS[args.job](spark, args.folder, **own)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import COURT_COLUMNS, MATCH_STATS, PROFILE_STATS, ROLLED_STATS, SURFACES, r4
+from courtside.functions.columns import COURT_COLUMNS, MATCH_STATS, PROFILE_STATS, ROLLED_STATS, SURFACES, UNKNOWN_PLAYER, r4
 from courtside.operators.sequence import windowed
 from courtside.sources import schemas
 
@@ -144,8 +144,10 @@ def head_to_head(rows: DataFrame) -> DataFrame:
 
     A partial aggregation on the pair, so a frequently met pair costs one partial row per
     task; both orders of a pair appear, and the two rows' wins sum to their matches.
+    Matches between two unnamed players are left out: nobody knows who met.
     """
-    return rows.groupBy("player_name", "opponent_name").agg(
+    unnamed = (F.col("player_name") == UNKNOWN_PLAYER) & (F.col("opponent_name") == UNKNOWN_PLAYER)
+    return rows.filter(~unnamed).groupBy("player_name", "opponent_name").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum("won_match").cast("long").alias("wins"),
         F.min("match_date").alias("first_met"),

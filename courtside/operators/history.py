@@ -118,6 +118,28 @@ def rolling_surface_partitioned(rows: DataFrame, window: int = 20) -> DataFrame:
     return rated.unionByName(other)
 
 
+def surface_form_leaderboard(rows: DataFrame, window: int = 20, min_matches: int = 10) -> DataFrame:
+    """Players ranked per surface by their win rate over their last ``window`` matches on it.
+
+    Players with fewer than ``min_matches`` matches on a surface are left out.  Equal rates go by
+    more matches there, then by name.
+    """
+    known = rows.withColumn("surface", normalised_surface(F.col("surface"))).filter(F.col("surface").isin(*SURFACES))
+    rated = windowed(
+        known, ["player_name", "surface"], time_order(), "_sseq", window - 1,
+        {"_rate": lambda w: F.avg("won_match").over(w.rowsBetween(-(window - 1), 0))},
+    )
+    current = rated.groupBy("surface", "player_name").agg(
+        F.max_by("_rate", "_sseq").alias("current_win_rate"),
+        F.count(F.lit(1)).alias("surface_matches"),
+        F.max("match_date").alias("last_match"),
+    ).filter(F.col("surface_matches") >= min_matches)
+    best = [F.desc("current_win_rate"), F.desc("surface_matches"), F.asc("player_name")]
+    return windowed(current, ["surface"], best, "rank", 0, {}).select(
+        "surface", "rank", "player_name", "current_win_rate", "surface_matches", "last_match"
+    )
+
+
 def pre_match_form(rows: DataFrame, window: int = 20, position: str = "seq") -> DataFrame:
     """Form over the up to ``window`` rows just before each row, excluding the row itself."""
 

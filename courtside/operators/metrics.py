@@ -43,7 +43,7 @@ def classification_report(df: DataFrame, label: str = "target", prediction: str
         )
 
     n = F.col("n")
-    w0, w1 = F.col("act0") / n, F.col("act1") / n
+    w0, w1 = _ratio(F.col("act0"), n), _ratio(F.col("act1"), n)
     rows = F.array(
         *[row(str(k), F.col(f"prec{k}"), F.col(f"rec{k}"), F.col(f"f1{k}"), F.col(f"act{k}")) for k in (0, 1)],
         row("accuracy", F.lit(None), F.lit(None), _ratio(F.col("tp0") + F.col("tp1"), n), n),

@@ -138,10 +138,14 @@ def windowed(
     group and one window pass computing the position and every frame.  Larger (hot) groups
     are split: they are numbered by :func:`number_rows` and windowed by :func:`over_chunks`,
     so no task holds more than ``chunk_rows`` rows of a group.  A counting aggregation
-    decides which groups are hot; when none is, the data is not split at all.
+    decides which groups are hot; when none is, the data is not split at all.  With an empty
+    ``by`` the whole table is one group and is always numbered by its sorted partitions.
     """
     by = list(by)
     size = chunk_rows or conf_int(df, CHUNK_ROWS_CONF, DEFAULT_CHUNK_ROWS)
+    if not by:
+        numbered = number_rows(df, [], order, position)
+        return over_chunks(numbered, [], position, halo, columns, size) if columns else numbered
     hot = hot_groups(df, by, size)
     n_hot = hot.count()
 

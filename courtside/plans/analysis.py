@@ -24,6 +24,7 @@ from courtside.operators.history import (
     pre_match_form as prior_form,
     rolling_form,
     rolling_surface_partitioned as surface_partitioned,
+    surface_form_leaderboard as surface_leaderboard,
 )
 from courtside.plans.matches import load_clean_matches
 from courtside.sources import schemas
@@ -132,10 +133,10 @@ def career_table(spark: SparkSession, folder: str, window: int = 20, min_matches
 # ---------------------------------------------------------------- jobs (spark, folder)
 
 
-def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Career table of the full pipeline (window 20, at least 10 matches), as written."""
+def full_analysis(spark: SparkSession, folder: str, window: int = 20, min_matches: int = 10) -> DataFrame:
+    """Career table of the full pipeline, as written."""
     out = new_folder(spark, "analysis")
-    return run_full_analysis(spark, load_clean_matches(spark, folder), out).career
+    return run_full_analysis(spark, load_clean_matches(spark, folder), out, window, min_matches).career
 
 
 def chronological_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +242,14 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.missing_summary(rolling_export(rolling_with_position(spark, folder)))
+    """Missing values of the rolling table, written as a header CSV report and read back."""
+    report = ops.missing_summary(rolling_export(rolling_with_position(spark, folder)))
+    return read_csv_table(spark, write_csv_table(report, new_folder(spark, "missing_report")), report.schema)
+
+
+def surface_form_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per surface, players with at least 10 matches on it by their win rate over the last 20."""
+    return surface_leaderboard(player_matches(load_clean_matches(spark, folder)))
 
 
 def top_missing(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "rolling_surface_masked": analysis.rolling_surface_masked,
     "rolling_surface_partitioned": analysis.rolling_surface_partitioned,
     "pre_match_form": analysis.pre_match_form,
+    "surface_form_leaderboard": analysis.surface_form_leaderboard,
     "career_summary": analysis.career_summary,
     "latest_form": analysis.latest_form,
     "career_serve_averages": analysis.career_serve_averages,

@@ -17,7 +17,7 @@ from courtside.plans.analysis import career_table
 from courtside.plans.matches import load_clean_matches
 from courtside.sources import schemas
 from courtside.sources.snapshots import publish, read_current
-from courtside.sources.storage import materialize, new_folder
+from courtside.sources.storage import materialize, work_dir
 from courtside.sources.tables import read_player_table, read_register, read_requests, table_path
 
 
@@ -37,6 +37,11 @@ def refreshed_roster(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(ops.update_player_stats(roster(spark, folder), career_table(spark, folder)))
 
 
+def player_table_root(spark: SparkSession) -> str:
+    """Where the jobs keep the stored player table; every job replaces what the one before it left."""
+    return f"{work_dir(spark)}/player_table"
+
+
 def replace_player_table(players: DataFrame, table_root: str) -> DataFrame:
     """Publish ``players`` as the new complete snapshot of the stored table and read it."""
     path = publish(players, table_root)
@@ -92,16 +97,18 @@ def fill_height(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_players(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the stored player table from the register (a new snapshot) and return it."""
-    stored, audit = build_and_store_players(spark, register(spark, folder), new_folder(spark, "player_table"))
-    audit.show(truncate=False)
+    """Rebuild the stored player table from the register and return it; the counts of the load are
+    stored beside it."""
+    root = player_table_root(spark)
+    stored, audit = build_and_store_players(spark, register(spark, folder), root)
+    publish(audit, f"{root}_load_audit")
     return stored
 
 
 def replace_player_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored table with freshly built rows; ids restart at 1."""
     built = ops.build_players(register(spark, folder))
-    return replace_player_table(built, new_folder(spark, "player_table")).select("id", "name", "hand", "height")
+    return replace_player_table(built, player_table_root(spark)).select("id", "name", "hand", "height")
 
 
 def scan_player_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +132,7 @@ def player_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def update_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored table from the career table and publish it as a new snapshot."""
     updated = refreshed_roster(spark, folder)
-    root = new_folder(spark, "player_table")
+    root = player_table_root(spark)
     publish(updated, root)
     return read_current(spark, root, schemas.PLAYER_TABLE)
 

@@ -4,18 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def folder(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
-
-def odd_folder() -> str | None:
-    for candidate in (os.path.join(DATA_ROOT, "odd"), os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd")):
-        if os.path.isdir(candidate):
-            return candidate
-    return None
+from data_folders import folder
 
 
 @pytest.fixture(scope="session")

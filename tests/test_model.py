@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from data_folders import folder
 from courtside.operators import model as ml
 from courtside.operators.metrics import log_loss, roc_auc_value
 from courtside.plans.training import Budget, split_matchups, trained_model, training_matchups

@@ -1,7 +1,7 @@
 """Physical plan checks: one exchange for the career job, no Python outside imputation,
 column pruning at the scan."""
 
-from conftest import folder
+from data_folders import folder
 from courtside.plans.analysis import career_table
 from courtside.plans.features import matchups_as_stored
 

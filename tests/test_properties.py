@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import folder
+from data_folders import folder
 from courtside.operators import impute
 from courtside.operators.career import career_stats
 from courtside.operators.history import player_matches, rolling_form

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import folder, odd_folder
+from data_folders import folder, odd_folder
 from courtside.plans.catalog import JOBS
 from sql_compare import compare
 from courtside.plans.oracles import ALL_SQL, APPROXIMATE
