@@ -13,6 +13,7 @@ from courtside.llm.jaccard import similar_texts
 from courtside.llm.language import LanguageModel, fit_language_model, identify_language
 from courtside.llm.lines import drop_boilerplate, host, page_lines
 from courtside.llm.packing import cut_pieces, load_byte_tokenizer, pack
+from courtside.llm.pieces import encode, load_pieces
 from courtside.llm.quality import QualityModel, document_statistics, fit_quality_model, score_quality
 from courtside.llm.tables import id_fold, read_table, stored
 from courtside.llm.top_k import exact_top_k, whole_vectors
@@ -20,6 +21,7 @@ from courtside.llm.toxicity import fit_toxicity_model, score_toxicity
 
 LIKELY = 0.3
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -78,6 +80,11 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(score_quality(stats, fitted_quality(spark, folder, stats)), 5, 0)
 
 
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return encode(read_table(spark, folder, "documents"), load_pieces(tokenizer_file(PIECE_TOKENIZER)))
+
+
 def fitted_languages(spark: SparkSession, folder: str) -> LanguageModel:
     """A model of the languages that three documents in four are marked with."""
     return fit_language_model(read_table(spark, folder, "documents").filter(id_fold(F.col("doc_id"), 4) != 2))

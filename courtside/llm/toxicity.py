@@ -31,7 +31,7 @@ FIT_ROWS = 3_000
 LANDMARKS = 400
 SENTENCES = 40_000
 ROUNDS = 3
-SKIP_PRICE = 0.5
+SKIP_PRICE = 0.6
 
 _LETTERS = 4
 _MARK_LETTERS = (4, 5, 6)
