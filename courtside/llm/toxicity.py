@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from courtside.llm.tables import hashed_sample
 from courtside.llm.words import chunks, utf8
 
-FIT_ROWS = 3_000
-LANDMARKS = 400
-SENTENCES = 40_000
+FIT_ROWS = 1_500
+LANDMARKS = 300
+SENTENCES = 20_000
 ROUNDS = 3
 SKIP_PRICE = 0.6
 
@@ -104,9 +104,12 @@ def _landmarks(toxic: list[str], clean: list[str], most: int) -> list[str]:
     def parts(text: str) -> set[str]:
         return {w[i : i + n] for w in set(_WORD.findall(text.lower())) for n in _MARK_LETTERS for i in range(len(w) - n + 1)}
 
-    seen = [Counter(part for text in texts for part in parts(text)) for texts in (toxic, clean)]
+    bad = Counter(part for text in toxic for part in parts(text))
+    if len(bad) > most:
+        bad = Counter({part: n for part, n in bad.items() if n > 1})
+    good = Counter(part for text in clean for part in parts(text) & bad.keys())
     ratio = len(toxic) / len(clean)
-    rank = {w: (n - ratio * seen[1][w]) / np.sqrt(n + seen[1][w]) for w, n in seen[0].items() if n > ratio * seen[1][w]}
+    rank = {w: (n - ratio * good[w]) / np.sqrt(n + good[w]) for w, n in bad.items() if n > ratio * good[w]}
     return sorted(rank, key=lambda w: (-rank[w], w))[:most]
 
 
@@ -130,7 +133,7 @@ def _similarity(sentences: list[str], features: dict[int, int], weights: np.ndar
 
 def _machine(x: np.ndarray, y: np.ndarray, cost: float = 1.0) -> np.ndarray:
     """Weights and bias of a linear machine with squared hinge loss, both classes weighing the same."""
-    x = np.c_[x, np.ones(len(x))]
+    x = np.c_[x, np.ones(len(x), np.float32)]
     share = np.where(y > 0, 1 / max(1, (y > 0).sum()), 1 / max(1, (y < 0).sum())) * len(y) / 2
     w = np.zeros(x.shape[1])
     penalty = np.eye(len(w))
@@ -181,7 +184,7 @@ def fit_toxicity_model(
         weights[row, i] += price
     weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-6)
     values, vectors = np.linalg.eigh((weights.T @ weights).astype(np.float64))
-    root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
+    root = (vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T).astype(np.float32)
 
     def split(text: str) -> list[str]:
         return [s for s in re.split(r"[.!?\n]", text) if s] or [""]
