@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from courtside.llm.tables import hashed_sample
 from courtside.llm.words import chunks, utf8
 
-FIT_ROWS = 1_500
-LANDMARKS = 300
+FIT_ROWS = 2_000
+LANDMARKS = 400
 SENTENCES = 20_000
 ROUNDS = 3
 SKIP_PRICE = 0.6
