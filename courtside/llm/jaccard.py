@@ -33,12 +33,14 @@ from pyspark.sql import functions as F
 from courtside.llm.components import components
 from courtside.llm.tables import stored
 from courtside.llm.words import Hasher, mix, shingle_sets
+from courtside.operators.sequence import broadcast_if_small
 
 PERCENT = 75
 BUCKET_BITS = 20
 BITMAP = 1024
 SMALL_TILE = 8
 TILE_BLOCK = 1024
+PAIRS_TO_BROADCAST = 1_000_000
 _SLICES = 16
 
 
@@ -250,7 +252,11 @@ def _links(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
                 keep.append(bool(_similar((y[at] == x).sum(), len(x), len(y), percent)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    # Pairs are short and arrays are long: while their counted number allows it, the pairs go to the arrays.
+    near = broadcast_if_small(pairs, PAIRS_TO_BROADCAST)
+    left = shingles.toDF("a", "x").join(near, "a").select("a", "b", "x")
+    right = shingles.toDF("b", "y").join(near, "b").select("a", "b", "y")
+    both = left.join(right, ["a", "b"]).select("a", "b", "x", "y")
     return stored(both.mapInArrow(intersect, "a long, b long"), "similar")
 
 
