@@ -1,7 +1,8 @@
 """Training-data pipeline: from raw documents to packed token sequences.
 
 Each stage takes (spark, docs, folder) and returns a table; all but the last keep the columns of the
-documents.  The next stage reads what the one before it has written.
+documents.  The next stage reads what the one before it has written.  Stages choose rows, not ids: an
+id may be missing or stand on several documents.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from courtside.llm.exact_dedup import exact_duplicates
 from courtside.llm.jaccard import similar_texts
 from courtside.llm.language import UNKNOWN, identify_language
 from courtside.llm.packing import cut_pieces, load_byte_tokenizer, pack
-from courtside.llm.quality import document_statistics, score_quality
-from courtside.llm.tables import read_table, stored
+from courtside.llm.quality import document_statistics, score_documents
+from courtside.llm.tables import numbered, read_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,21 +28,29 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model does not reject."""
     stats = stored(document_statistics(docs), "statistics")
-    scores = score_quality(stats, jobs.fitted_quality(spark, folder, stats))
-    good = scores.filter(F.col("score") >= jobs.LIKELY).select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    scores = score_documents(docs, jobs.fitted_quality(spark, folder, stats))
+    return scores.filter(F.col("score") >= jobs.LIKELY).select(docs.columns)
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The one of the numbered ``rows`` with the smallest id in each group; ``groups`` has ``row`` and ``group``."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("group").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").drop("row")
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group with equal text."""
-    kept = exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    found = exact_duplicates(rows, "row")
+    return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near copies."""
-    kept = similar_texts(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    found = similar_texts(rows.select(F.col("row").alias("doc_id"), "text"))
+    return _first_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

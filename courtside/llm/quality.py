@@ -156,3 +156,18 @@ def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.clip(found, 0, 1))], ["doc_id", "score"])
 
     return stats.select("doc_id", "stats").mapInArrow(score, "doc_id long, score double")
+
+
+def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The given rows and columns plus ``score``."""
+    clear = docs.drop("score")
+    names = clear.columns
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            found = model.score(statistics(batch.column("text"), hasher).astype(np.float32).astype(np.float64))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(np.clip(found, 0, 1))], [*names, "score"])
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in clear.schema.fields)
+    return clear.mapInArrow(score, f"{kinds}, score double")

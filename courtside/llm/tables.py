@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, a table read from files, with a ``row`` that no other row has and that is the same on every read."""
+    file = F.col("_metadata.file_path").alias("file")
+    files = sorted(r["file"] for r in docs.select(file).distinct().collect())
+    first = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "file string, first long")
+    rows = docs.select("*", file, F.col("_metadata.row_index").alias("index")).join(F.broadcast(first), "file")
+    return rows.select(*docs.columns, (F.col("first") + F.col("index")).alias("row"))
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """Fold of a row: CRC-32 of its id written as text, modulo ``folds``; a null id is in fold 0."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)), F.lit(0))
