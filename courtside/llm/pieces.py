@@ -2,11 +2,12 @@
 
 White space becomes part of the text, and a text splits into words before each run of it; no piece
 crosses such a split.  Every distinct word is encoded once: all its substrings up to the longest
-piece meet the piece table in a join, and the matches, grouped by word, are the edges of its lattice.
-For a unigram model a fold over the characters keeps the best path to each (Viterbi).  For a BPE
+piece meet the piece table in a join, and the matches of a word are the edges of its lattice.
+For a unigram model a fold over the edges keeps the best path to each character (Viterbi).  For a BPE
 model the best path is not what the model means: there the fold joins, step by step, the two
 neighbours whose joint piece has the best score, leftmost first.  Characters without a piece become
-the ids of their bytes.
+the ids of their bytes.  Time and memory grow with the length of a word, not with its square, so
+scripts without spaces and long encoded strings are words like any other.
 
 The ids of the words return to their documents in groups of documents of about ``GROUP_CHARS``
 characters, each with a dictionary of only the words it has.
@@ -16,8 +17,12 @@ Null texts count as empty; an empty text has no ids.  An empty table gives an em
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,7 +35,9 @@ SPACE = "▁"
 WORD = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
 GROUP_CHARS = 8_000_000
 _UNIGRAM = 1
-_WIDTH = 1 << 20
+
+# (start, stop) in a word: score and id of the piece there, without an id for a character that has no piece.
+Edges = dict[tuple[int, int], tuple[float, int | None]]
 
 
 @dataclass(frozen=True)
@@ -55,60 +62,89 @@ def load_pieces(path: str) -> PieceModel:
     return PieceModel(pieces, model.piece_to_id("<0x00>"), kind == _UNIGRAM)
 
 
-def _edge(start: Column, stop: Column) -> Column:
-    return F.try_element_at("edges", (start * _WIDTH + stop).cast("long"))
-
-
-def _merged(length: Column) -> Column:
-    """Cuts of a word after all merges of a BPE model."""
+def _ahead(longest: int) -> Column:
+    """For each character of ``word``, the text that pieces can take from there on; the first has the word too."""
 
-    def merge(cuts: Column, _: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(1), F.size(cuts) - 2), lambda i: F.struct(_edge(F.get(cuts, i - 1), F.get(cuts, i + 1))["score"].alias("score"), (-i).alias("i")))
-        best = F.array_max(F.filter(pairs, lambda p: p["score"].isNotNull()))
-        joined = F.filter(cuts, lambda _, at: at != -best["i"])
-        return F.when(F.size(cuts) < 3, cuts).otherwise(F.when(best.isNull(), cuts).otherwise(joined))
+    def windows(chars: Column) -> Column:
+        def window(at: Column) -> Column:
+            ahead = F.array_join(F.slice(chars, at, F.lit(longest)), "")
+            return F.struct(F.when(at == 1, F.col("word")).alias("word"), (at - 1).alias("start"), ahead.alias("ahead"))
 
-    return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), merge)
+        return F.transform(F.sequence(F.lit(1), F.size(chars)), window)
 
+    # Bound to a variable, the characters are split once and not again for each of them.
+    return F.element_at(F.transform(F.array(F.split("word", "")), windows), 1)
 
-def _best_path(length: Column, longest: int, unknown: float) -> Column:
-    """Cuts of the path through a word whose scores add up to the most."""
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array(F.lit(0)).alias("cuts")))
 
-    def extend(best: Column, stop: Column) -> Column:
-        def come(at: Column) -> Column:
-            own = F.coalesce(_edge(at, stop)["score"], F.when(at == stop - 1, F.lit(unknown)))
-            return F.struct((F.get(best, at)["score"] + own).alias("score"), F.concat(F.get(best, at)["cuts"], F.array(stop)).alias("cuts"))
+def _merged(length: int, edges: Edges) -> list[int]:
+    """Cuts of a word after all merges of a BPE model: best score first, then leftmost."""
+    after, before = list(range(1, length + 2)), list(range(-1, length))
+    queue = [(-edges[i, i + 2][0], i, i + 2) for i in range(length - 1) if (i, i + 2) in edges]
+    heapify(queue)
+    while queue:
+        _, start, stop = heappop(queue)
+        middle = after[start]
+        if not 0 < middle < stop or after[middle] != stop:  # one of the two has merged with another neighbour
+            continue
+        after[start], before[stop], after[middle] = stop, start, -1
+        for pair in ((before[start], stop), (start, after[stop])):
+            if pair in edges:
+                heappush(queue, (-edges[pair][0], *pair))
+    cuts = [0]
+    while cuts[-1] < length:
+        cuts.append(after[cuts[-1]])
+    return cuts
 
-        ways = F.transform(F.sequence(F.greatest(F.lit(0), stop - longest), stop - 1), come)
-        return F.concat(best, F.array(F.array_max(F.filter(ways, lambda w: w["score"].isNotNull()))))
 
-    return F.element_at(F.aggregate(F.sequence(F.lit(1), length), start, extend), -1)["cuts"]
+def _best_path(length: int, edges: Edges) -> list[int]:
+    """Cuts of the path through a word whose scores add up to the most."""
+    best, came = [0.0] + [-math.inf] * length, [0] * (length + 1)
+    for (start, stop), (score, _) in edges.items():  # by start, so the best way there is known
+        if best[start] + score > best[stop]:
+            best[stop], came[stop] = best[start] + score, start
+    cuts = [length]
+    while cuts[-1]:
+        cuts.append(came[cuts[-1]])
+    return cuts[::-1]
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``word`` and ``ids`` of each distinct, non-empty ``word``."""
-    spark = words.sparkSession
-    table = F.broadcast(spark.createDataFrame(model.pieces, "piece string, id int, score double"))
-    length = F.length("word")
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
-    parts = starts.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), length - F.col("start")))).alias("size"))
-    parts = parts.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
+    table = F.broadcast(words.sparkSession.createDataFrame(model.pieces, "piece string, id int, score double"))
+    starts = words.select(F.explode(_ahead(model.longest)).alias("at")).select("at.*")
+    parts = starts.select("*", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("size"))
+    parts = parts.withColumn("piece", F.substring("ahead", F.lit(1), F.col("size")))
     found = parts.join(table, "piece", "left").filter("id is not null or size = 1")
-    key = (F.col("start") * _WIDTH + F.col("start") + F.col("size")).cast("long")
-    lattice = found.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct(key, F.struct("score", "id")))).alias("edges"))
+    # The word stands on its first row only.  Its other rows follow, as nothing here moves rows.
+    found = found.select(F.when(F.col("size") == 1, F.col("word")).alias("word"), "start", "size", "id", "score")
+    split, first_byte = _best_path if model.additive else _merged, model.first_byte
     unknown = min(p[2] for p in model.pieces) - 10
-    cuts = _best_path(length, model.longest, unknown) if model.additive else _merged(length)
-    split = lattice.withColumn("cuts", cuts)
-
-    def ids(i: Column) -> Column:
-        begin, end = F.get("cuts", i - 1), F.get("cuts", i)
-        raw = F.hex(F.encode(F.substring("word", begin + 1, end - begin), "UTF-8"))
-        own = F.transform(F.sequence(F.lit(1), F.length(raw), F.lit(2)), lambda at: F.conv(F.substring(raw, at, F.lit(2)), 16, 10).cast("int") + model.first_byte)
-        known = _edge(begin, end)["id"]
-        return F.when(known.isNotNull(), F.array(known)).otherwise(own)
 
-    return split.select("word", F.flatten(F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), ids)).alias("ids"))
+    def ids(word: str, edges: Edges) -> list[int]:
+        out: list[int] = []
+        for cut in pairwise(split(len(word), edges)):
+            known = edges[cut][1]
+            out += [first_byte + b for b in word[slice(*cut)].encode()] if known is None else [known]
+        return out
+
+    def coded(done: list[tuple[str, list[int]]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([w for w, _ in done], pa.string()), pa.array([i for _, i in done], pa.list_(pa.int32()))], ["word", "ids"])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word, edges = None, {}
+        for batch in batches:
+            done = []
+            for own, start, size, known, score in zip(*(c.to_pylist() for c in batch.columns)):
+                if own is not None:
+                    if word is not None:
+                        done.append((word, ids(word, edges)))
+                    word, edges = own, {}
+                edges[start, start + size] = (unknown if known is None else score, known)
+            yield coded(done)
+        if word is not None:
+            yield coded([(word, ids(word, edges))])
+
+    return found.mapInArrow(fold, "word string, ids array<int>")
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:

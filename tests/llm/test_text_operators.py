@@ -136,7 +136,7 @@ def test_pieces_equal_their_library_and_decode(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    texts = [t for t in ODD if t is None or len(t) < 2000] + ["Ünther's  (odd) text, 12345!\n  indented", " outer ", "hello world"]
+    texts = ODD + ["Ünther's  (odd) text, 12345!\n  indented", " outer ", "hello world", "漢字仮名\n😀" * 1500, "aGVsbG8gd29ybGQ" * 2000]
     library, model = SentencePieceProcessor(model_file=path), load_pieces(path)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     coded = encode(rows, model)
