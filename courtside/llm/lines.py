@@ -3,7 +3,7 @@
 A line that stands on a large share of a site's pages is navigation, a notice or an advert, not
 content.  For each host, the pages that hold a line are counted and divided by the pages of the host;
 lines above ``ratio`` are dropped from all its pages.  A line counts once per page, without outer
-white space; blank lines stay, and so do all lines of hosts with fewer than ``least_pages`` pages.
+white space; blank lines stay, and so do lines that only one page holds, however small the site.
 
 A page holds only so many lines, so at most (mean lines per page / ratio) lines of a host can
 pass the ratio: the list that goes with each host stays short at any number of pages.
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RATIO = 0.3
-LEAST_PAGES = 5
 # Tags that begin or end a line of the page as a reader sees it.
 BLOCKS = "address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 
@@ -36,7 +35,7 @@ def host(url: str = "url") -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, ratio: float = RATIO) -> DataFrame:
     """``page_id``, ``host``, ``text`` without boilerplate lines, ``n_lines`` and ``n_dropped`` of each row.
 
     ``pages`` has ``page_id``, ``host`` and ``text``.
@@ -47,7 +46,7 @@ def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int =
         return F.xxhash64(F.trim(line))
 
     held = rows.select("host", F.explode(F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), key))).alias("line"))
-    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).filter(F.col("n_pages") >= least_pages)
+    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
     counts = held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     common = counts.join(totals, "host").filter(F.col("n") > F.lit(ratio) * F.col("n_pages"))
     lists = common.groupBy("host").agg(F.collect_set("line").alias("common"))

@@ -187,10 +187,11 @@ def test_reply_trees_give_a_path_for_each_leaf(spark):
 
 
 def test_boilerplate_is_relative_to_the_site(spark):
-    pages = [(i, "big.test", f"menu\ntext {i}\n\n menu ") for i in range(10)] + [(20 + i, "small.test", "menu\nx") for i in range(3)] + [(30, None, None)]
+    pages = [(i, "big.test", f"menu\ntext {i}\n\n menu ") for i in range(10)] + [(20 + i, "small.test", f"menu\nx{i}") for i in range(2)] + [(25, "one.test", "menu\nx"), (30, None, None)]
     rows = {r["page_id"]: r for r in drop_boilerplate(spark.createDataFrame(pages, "page_id long, host string, text string")).collect()}
     assert rows[4]["text"] == "text 4\n" and rows[4]["n_dropped"] == 2
-    assert rows[21]["text"] == "menu\nx" and rows[30]["text"] == ""
+    assert rows[21]["text"] == "x1" and rows[21]["n_dropped"] == 1
+    assert rows[25]["text"] == "menu\nx" and rows[30]["text"] == ""
     urls = spark.createDataFrame([("https://u@A.test:80/x",), ("//b.test?q",), ("none",), (None,)], "url string")
     assert [r[0] for r in urls.select(host()).collect()] == ["a.test", "b.test", "", ""]
 
