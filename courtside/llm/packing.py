@@ -39,15 +39,20 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part
 
 
 def load_byte_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from its JSON file.  Control strings in a text are ordinary text."""
-    vocabulary = json.loads(Path(path).read_text(encoding="utf-8"))["model"]["vocab"]
+    """A byte-level BPE tokenizer from its JSON file, with the tokens that the file adds to the vocabulary."""
+    content = json.loads(Path(path).read_text(encoding="utf-8"))
+    vocabulary, added = content["model"]["vocab"], {t["content"]: t["id"] for t in content["added_tokens"]}
     # The file writes printable bytes as themselves and the others as characters from U+0100 on.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    ranks = {bytes(byte[c] for c in piece): rank for piece, rank in vocabulary.items() if all(c in byte for c in piece)}
-    ranks = {piece: rank for piece, rank in ranks.items() if not piece.startswith(b"<|")}
-    return tiktoken.Encoding(Path(path).stem, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte[c] for c in piece): rank for piece, rank in vocabulary.items() if piece not in added}
+    return tiktoken.Encoding(Path(path).stem, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+
+def token_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text.  It splits at added tokens first, and each of those is one id."""
+    return tokenizer.encode(text, allowed_special="all")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: tiktoken.Encoding, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
@@ -55,12 +60,12 @@ def cut_pieces(docs: DataFrame, tokenizer: tiktoken.Encoding, size: int = SIZE,
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = shared.value.encode_ordinary, TaskContext.get().partitionId()
+        own, part = shared.value, TaskContext.get().partitionId()
         used: defaultdict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encode(text or "")
+                ids = token_ids(own, text or "")
                 ids.append(end_id)
                 raw = np.array(ids, "<u4").tobytes()
                 start, stop = 0, len(ids) % size or size

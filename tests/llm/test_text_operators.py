@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from courtside.llm.components import components
 from courtside.llm.exact_dedup import exact_duplicates
 from courtside.llm.language import UNKNOWN, fit_language_model, identify_language
 from courtside.llm.lines import drop_boilerplate, host
-from courtside.llm.packing import best_fit, cut_pieces, load_byte_tokenizer, pack
+from courtside.llm.packing import best_fit, cut_pieces, load_byte_tokenizer, pack, token_ids
 from courtside.llm.pieces import PieceModel, decode, encode, encode_words, load_pieces
 from courtside.llm.quality import document_statistics, fit_quality_model, score_quality
 from courtside.llm.top_k import exact_top_k, whole_vectors
@@ -117,7 +118,7 @@ def test_best_fit_fills_sequences_without_overlap(spark, odd):
     assert len(used) == len(gaps)
     tokenizer = load_byte_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack(cut_pieces(odd, tokenizer)).collect()
-    whole = {i: len(tokenizer.encode_ordinary(t or "")) + 1 for i, t in enumerate(ODD)}
+    whole = {i: len(token_ids(tokenizer, t or "")) + 1 for i, t in enumerate(ODD)}
     for i, n in whole.items():
         assert sum(r["length"] for r in rows if r["doc_id"] == i) == n * (2 if i == 3 else 1)
     assert all(r["length"] == 1024 for r in rows if r["piece"] > 0)
@@ -128,8 +129,17 @@ def test_byte_tokenizer_equals_its_library():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     own, library = load_byte_tokenizer(path), Tokenizer.from_file(path)
-    for text in filter(None, ODD):
-        assert own.encode_ordinary(text) == library.encode(text, add_special_tokens=False).ids
+    # Made up: texts that hold the control string of the vocabulary.
+    marked = ["<|endoftext|>", "one  <|endoftext|> two<|endoftext|><|endoftext|>\n\n", "<|endoftext |> <|end"]
+    for text in [*filter(None, ODD), *marked]:
+        assert token_ids(own, text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_packing_counts_a_control_string_as_one_token(spark):
+    tokenizer = load_byte_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = spark.createDataFrame([(1, "<|endoftext|>")], "doc_id long, text string")  # made up
+    found = pack(cut_pieces(rows, tokenizer)).first()
+    assert (found["length"], found["ids_crc32"]) == (2, zlib.crc32(np.array([50256, 2], "<u4").tobytes()))
 
 
 def test_pieces_equal_their_library_and_decode(spark, odd):
