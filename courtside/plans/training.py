@@ -6,9 +6,8 @@ chosen parameters fold by fold, refits on all training rows, saves the model and
 holdout.
 
 The budget (candidates, boosting rounds, parallel fits) comes from the session:
-``courtside.search.candidates`` (default 2), ``courtside.gbt.rounds`` (default 20) and
-``courtside.search.parallelism`` (default 8).  The full search is 100 candidates of 1,000
-rounds.  Results are kept under the work folder, keyed by the input files and the budget,
+``courtside.search.candidates`` (default 2), ``courtside.gbt.rounds`` (default 1,000) and
+``courtside.search.parallelism`` (default 8).  The full search is 100 candidates.  Results are kept under the work folder, keyed by the input files and the budget,
 so jobs that only need the trained model reuse it instead of training again.
 """
 
@@ -43,7 +42,7 @@ SUMMARY_SCHEMA = T.StructType(
 @dataclass(frozen=True)
 class Budget:
     candidates: int = 2
-    rounds: int = 20
+    rounds: int = ml.FULL_ROUNDS
     parallelism: int = 8
 
     @staticmethod
@@ -51,7 +50,7 @@ class Budget:
         get = spark.conf.get
         return Budget(
             candidates=int(get("courtside.search.candidates", "2")),
-            rounds=int(get("courtside.gbt.rounds", "20")),
+            rounds=int(get("courtside.gbt.rounds", str(ml.FULL_ROUNDS))),
             parallelism=int(get("courtside.search.parallelism", "8")),
         )
 

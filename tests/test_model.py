@@ -47,3 +47,7 @@ def test_curve_ends_at_holdout_loss(spark, trained):
     assert last == pytest.approx(final, rel=1e-6)
     assert trained.curve.count() == 15
     assert roc_auc_value(scored) == pytest.approx(trained.summary.first().holdout_auc)
+
+
+def test_models_get_all_rounds_unless_set(spark):
+    assert Budget.from_session(spark).rounds == Budget().rounds == 1000
