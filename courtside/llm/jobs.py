@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm import chat
+from courtside.llm.divergence import source_divergence
 from courtside.llm.exact_dedup import exact_duplicates
 from courtside.llm.jaccard import similar_texts
 from courtside.llm.language import LanguageModel, fit_language_model, identify_language
@@ -18,10 +20,15 @@ from courtside.llm.quality import QualityModel, document_statistics, fit_quality
 from courtside.llm.tables import id_fold, read_table, stored
 from courtside.llm.top_k import exact_top_k, whole_vectors
 from courtside.llm.toxicity import fit_toxicity_model, score_toxicity
+from courtside.llm.wavelet import document_digests, write_shards
+from courtside.llm.whitening import whiten
+from courtside.sources.storage import new_folder
 
 LIKELY = 0.3
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -116,3 +123,19 @@ def site_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text of every web page without the lines that much of its site repeats."""
     pages = read_table(spark, folder, "pages").select("page_id", host().alias("host"), page_lines().alias("text"))
     return drop_boilerplate(pages)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, each with variance 1."""
+    return whiten(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words mark each source."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's tokens, read back from the written shards."""
+    tokenizer = Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8")
+    return document_digests(write_shards(read_table(spark, folder, "documents"), tokenizer, END_ID, new_folder(spark, "tokens")))
