@@ -17,8 +17,11 @@ differences are 0.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +29,10 @@ from courtside.llm.tables import stored
 
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
-_TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+HELD_TERMS = 1_000_000  # in a task before it passes them on
+_COUNTS = {"lang": "string", "term": "string", "source": "string", "count": "long", "documents": "long"}
+# UTF-8 bytes: lower-case letters and bytes beyond ASCII stay, upper-case letters change, the rest ends a term.
+_LETTERS = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
@@ -40,18 +45,40 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, its ``count`` and the number of ``documents`` that hold it."""
-    terms = F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(_TERM), F.lit(0))
-    held = texts.select("lang", "uses", terms.alias("terms"))
+    """``lang``, ``term``, ``source``, ``count`` and the number of ``documents`` of the term there.
 
-    def marks(count: int, documents: int) -> Callable[[Column], Column]:
-        return lambda t: F.named_struct(F.lit("term"), t, F.lit("count"), F.lit(count), F.lit("documents"), F.lit(documents))
+    Tasks add up before they pass on their counts.  All rows of a term in a language are then in one
+    partition; there are at most as many as the language has sources.
+    """
 
-    marked = F.concat(F.transform("terms", marks(1, 0)), F.transform(F.array_distinct("terms"), marks(0, 1)))
-    each = held.select("lang", F.explode("uses").alias("use"), marked.alias("marked")).select("lang", "use", F.inline("marked"))
-    return each.groupBy("lang", "use.source", "term").agg(
-        F.sum(F.col("count") * F.col("use.n")).alias("count"), F.sum(F.col("documents") * F.col("use.n")).alias("documents")
-    )
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict = defaultdict(dict)  # (lang, source) -> term -> count and, in the low 48 bits, documents
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (lang, source), own in held.items():
+                if not own:
+                    continue
+                count = [v >> 48 for v in own.values()], [v & (1 << 48) - 1 for v in own.values()]
+                names = [pa.array([n]).take(pa.array(np.zeros(len(own), np.int64))) for n in (lang, source)]
+                term = pa.array(own, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([names[0], term, names[1], *map(pa.array, count)], list(_COUNTS))
+            held.clear()
+
+        for batch in batches:
+            langs, uses = batch.column("lang").to_pylist(), batch.column("uses").to_pylist()
+            for lang, text, by_source in zip(langs, batch.column("text"), uses):
+                found = Counter(text.as_py().encode().translate(_LETTERS).split())
+                for use in by_source:
+                    own, n = held[lang, use["source"]], use["n"]
+                    for term, count in found.items():
+                        own[term] = own.get(term, 0) + n * (count << 48 | 1)
+            if sum(map(len, held.values())) > HELD_TERMS:
+                yield from rows()
+        yield from rows()
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in _COUNTS.items())
+    each = texts.select("lang", "text", "uses").mapInArrow(split, schema).repartition("lang", "term")
+    return each.groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
 
 
 def share(count: Column, total: Column, kept: Column) -> Column:
@@ -66,11 +93,13 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     Part ``pair`` has the difference from every other source of the language.  Part ``term`` has up to
     ``top_terms`` terms that the source uses more than the language does, and by how much.
     """
-    counts = stored(term_counts(distinct_texts(docs)), "term-counts")
-    terms = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"), F.sum("documents").alias("documents"))
-    terms = terms.filter(F.col("documents") >= least_documents).drop("documents")
+    everywhere = Window.partitionBy("lang", "term")
+    counts = term_counts(distinct_texts(docs))
+    for total, column in (("in_lang", "count"), ("in_documents", "documents")):
+        counts = counts.withColumn(total, F.sum(column).over(everywhere))
+    used = stored(counts.filter(F.col("in_documents") >= least_documents).drop("documents", "in_documents"), "kept-terms")
+    terms = used.groupBy("lang", "term").agg(F.first("in_lang").alias("in_lang"))
     langs = terms.groupBy("lang").agg(F.count("term").alias("kept"), F.sum("in_lang").alias("lang_total"))
-    used = stored(counts.drop("documents").join(terms, ["lang", "term"]), "kept-terms")
     totals = used.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     sources = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     sources = sources.join(langs, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0)
