@@ -17,6 +17,8 @@ ordered by text.  Without documents there are no shards and all results are empt
 
 from __future__ import annotations
 
+import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -31,6 +33,9 @@ BLOCK = 512
 SHARD_TOKENS = 1 << 20
 CACHED_WORDS = 500_000
 _MAGIC = b"WVM1"
+_PRINTABLE = re.compile(rb"[!-~]+").fullmatch
+# How the tokenizer splits lower-case text, for printable ASCII.
+_SPLIT = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
 
 
 class WaveletMatrix:
@@ -136,27 +141,52 @@ class WaveletMatrix:
         return out
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
-    """Texts to packed 32-bit ids with a tokenizer that drops white space and never joins over it.
+    """Texts to packed 32-bit ids with a BPE tokenizer that drops white space and never joins over it.
 
-    Each run of other characters is encoded once and remembered.
+    Each run of other characters is encoded once and remembered.  Runs of printable ASCII are split here
+    and only their parts go through the BPE model; all others go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._known = Tokenizer.from_str(tokenizer_json), {}
-
-    def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        new = list({w for w in words if w not in self._known})
-        if new:
-            if len(self._known) > CACHED_WORDS:
-                self._known = {}
-                new = list(set(words))
-            for word, found in zip(new, self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self._known.__getitem__, words))
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        added = [re.escape(t.content.encode()) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(b"|".join(added) or rb"(?!)").search
+        self._known: dict[bytes, bytes] = {}
+        self._parts: dict[bytes, bytes] = {}
+
+    def _part(self, part: bytes) -> bytes:
+        found = self._parts.get(part)
+        if found is None:
+            found = self._parts[part] = _packed([t.id for t in self._tokenizer.model.tokenize(part.decode())])
+        return found
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self._known) + len(self._parts) > CACHED_WORDS:
+            self._known, self._parts = {}, {}
+        whole = []
+        for word in [w for w in words if w not in self._known]:
+            if _PRINTABLE(word) and not self._added(word):
+                self._known[word] = b"".join(map(self._part, _SPLIT(word.lower())))
+            else:
+                whole.append(word)
+        for word, found in zip(whole, self._tokenizer.encode_batch([w.decode() for w in whole], add_special_tokens=False)):
+            self._known[word] = _packed(found.ids)
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text in turn."""
+        for lo in range(0, len(texts), 256):
+            split = [text.encode().split() for text in texts[lo : lo + 256]]
+            self._learn(set().union(*split))
+            for words in split:
+                yield b"".join(map(self._known.__getitem__, words))
 
 
 SHARD = "part int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
@@ -186,9 +216,9 @@ def write_shards(docs: DataFrame, tokenizer_json: str, end_id: int, path: str, s
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
                 doc_ids.append(doc_id)
-                parts.append(encoder.encode(text.as_py()) + end)
+                parts.append(ids + end)
                 size += len(parts[-1]) // 4
                 if size >= shard_tokens:
                     yield shard()
