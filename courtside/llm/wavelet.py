@@ -31,11 +31,13 @@ from pyspark.sql import functions as F
 
 BLOCK = 512
 SHARD_TOKENS = 1 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 _MAGIC = b"WVM1"
-_PRINTABLE = re.compile(rb"[!-~]+").fullmatch
-# How the tokenizer splits lower-case text, for printable ASCII.
-_SPLIT = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+# UTF-8 of printable ASCII and the lower-case letters up to U+00FF, and how the tokenizer splits it.
+_PLAIN = re.compile(rb"(?:[!-~]|\xc3[\xa0-\xb6\xb8-\xbf])+").fullmatch
+_SPLIT = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xa0-\xc3]+|[0-9]|[^a-z0-9\xa0-\xc3]+").findall
+# The vocabulary writes bytes as the characters of that number, but for these two.
+_SHOWN = {0xA0: 0x142, 0xAD: 0x143}
 
 
 class WaveletMatrix:
@@ -148,8 +150,8 @@ def _packed(ids: list[int]) -> bytes:
 class WordEncoder:
     """Texts to packed 32-bit ids with a BPE tokenizer that drops white space and never joins over it.
 
-    Each run of other characters is encoded once and remembered.  Runs of printable ASCII are split here
-    and only their parts go through the BPE model; all others go through the whole tokenizer.
+    Each run of other characters is encoded once and remembered.  Runs of common characters are split
+    here and only their parts go through the BPE model; all others go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -165,7 +167,7 @@ class WordEncoder:
     def _part(self, part: bytes) -> bytes:
         found = self._parts.get(part)
         if found is None:
-            found = self._parts[part] = _packed([t.id for t in self._tokenizer.model.tokenize(part.decode())])
+            found = self._parts[part] = _packed([t.id for t in self._tokenizer.model.tokenize(part.decode("latin-1").translate(_SHOWN))])
         return found
 
     def _learn(self, words: set[bytes]) -> None:
@@ -173,7 +175,7 @@ class WordEncoder:
             self._known, self._parts = {}, {}
         whole = []
         for word in [w for w in words if w not in self._known]:
-            if _PRINTABLE(word) and not self._added(word):
+            if _PLAIN(word) and not self._added(word):
                 self._known[word] = b"".join(map(self._part, _SPLIT(word.lower())))
             else:
                 whole.append(word)
