@@ -5,26 +5,27 @@ holds out a stratified 10%, runs the random search with 10-fold stratified CV, r
 chosen parameters fold by fold, refits on all training rows, saves the model and scores the
 holdout.
 
-The budget (candidates, boosting rounds, parallel fits) comes from the session:
-``courtside.search.candidates`` (default 2), ``courtside.gbt.rounds`` (default 1,000) and
-``courtside.search.parallelism`` (default 8).  The full search is 100 candidates.  Results are kept under the work folder, keyed by the input files and the budget,
-so jobs that only need the trained model reuse it instead of training again.
+The budget comes from the session: ``courtside.search.candidates`` (default 1; the full search is
+100), ``courtside.gbt.rounds`` (default 1,000) and ``courtside.training.rows`` (default 200,000), the
+most rows a model is grown from.  Results are kept under the work folder, keyed by the input files and
+the budget, so jobs that only need the trained model reuse it instead of training again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators import model as ml
+from courtside.operators.boosting import Trees
 from courtside.operators.matchups import build_matchups
-from courtside.operators.metrics import classification_report, log_loss, roc_auc_value
+from courtside.operators.metrics import accuracy, classification_report, log_loss, roc_auc_value
 from courtside.operators.split import stratified_folds, stratified_split
 from courtside.plans.matches import load_clean_matches
 from courtside.plans.roster import refreshed_roster
@@ -41,24 +42,24 @@ SUMMARY_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class Budget:
-    candidates: int = 2
+    candidates: int = 1
     rounds: int = ml.FULL_ROUNDS
-    parallelism: int = 8
+    rows: int = 200_000
 
     @staticmethod
     def from_session(spark: SparkSession) -> "Budget":
         get = spark.conf.get
         return Budget(
-            candidates=int(get("courtside.search.candidates", "2")),
+            candidates=int(get("courtside.search.candidates", "1")),
             rounds=int(get("courtside.gbt.rounds", str(ml.FULL_ROUNDS))),
-            parallelism=int(get("courtside.search.parallelism", "8")),
+            rows=int(get("courtside.training.rows", "200000")),
         )
 
 
 @dataclass
 class Trained:
     path: str
-    model: PipelineModel
+    model: Trees
     summary: DataFrame
     scores: DataFrame
     best: DataFrame
@@ -80,45 +81,45 @@ def split_matchups(matchups: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def train_and_evaluate_at(matchups: DataFrame, out: str, budget: Budget) -> Trained:
-    """Search, report, refit, save to ``out/model`` and evaluate on the holdout."""
-    spark = matchups.sparkSession
-    train, test = split_matchups(matchups)
+def train_and_evaluate_at(train: DataFrame, test: DataFrame, out: str, budget: Budget) -> Trained:
+    """Search, report, save the best candidate's model to ``out/model`` and evaluate it on the holdout.
+
+    ``train`` has a ``fold`` on every row.
+    """
+    spark = train.sparkSession
+    n_train, n_test = train.count(), test.count()
     pos_weight = ml.positive_weight(train)
-    train_w = materialize(ml.with_weight(train, pos_weight))
+    folded = materialize(ml.with_weight(ml.bounded_training_rows(train, n_train, budget.rows), pos_weight))
     candidates = ml.sample_candidates(budget.candidates)
-    per_fold = ml.fold_accuracies(train_w, candidates, budget.rounds, budget.parallelism)
+    trees = ml.grow_search(folded, min(n_train, budget.rows), candidates, budget.rounds, f"{out}/trees")
+    per_fold = materialize(ml.fold_accuracies(folded, trees, candidates))
     scores = ml.random_search(per_fold, candidates)
-    best_row = ml.best_candidate(scores).first()
-    best = ml.candidate_from_row(best_row)
+    best = ml.candidate_from_row(ml.best_candidate(scores).first())
     cv = ml.cv_report(per_fold, best.candidate)
-    model = ml.fit(train_w, best, budget.rounds)
-    model_path = ml.save_model(model, f"{out}/model")
-    scored = ml.probability_of_a(model, test)
+    model = ml.fitted(trees, best.candidate)
+    ml.save_model(spark, model, f"{out}/model")
+    scored = materialize(ml.probability_of_a(model, test))
     print("holdout classification report")
     classification_report(scored).show(truncate=False)
-    curve = ml.holdout_log_loss_curve(model, test)
-    metrics = scored.agg(
-        F.avg(F.when(F.col("prediction") == F.col("target"), 1.0).otherwise(0.0)).alias("acc"),
-        log_loss(scored).alias("ll"),
-    ).first()
+    metrics = scored.agg(accuracy().alias("acc"), log_loss(scored).alias("ll")).first()
     cv_stats = cv.select("mean_accuracy", "two_sd").first()
     summary = spark.createDataFrame(
-        [(train.count(), test.count(), float(pos_weight), float(cv_stats["mean_accuracy"]),
+        [(n_train, n_test, float(pos_weight), float(cv_stats["mean_accuracy"]),
           float(cv_stats["two_sd"]), float(metrics["acc"]), float(roc_auc_value(scored)), float(metrics["ll"]))],
         SUMMARY_SCHEMA,
     )
+    curve = ml.holdout_log_loss_curve(model, test)
     for name, df in (("summary", summary), ("scores", scores), ("cv", cv), ("curve", curve)):
         df.write.mode("overwrite").parquet(f"{out}/{name}")
-    return load_trained(spark, out, model_path)
+    return load_trained(spark, out)
 
 
-def load_trained(spark: SparkSession, out: str, model_path: str | None = None) -> Trained:
+def load_trained(spark: SparkSession, out: str) -> Trained:
     read = spark.read.parquet
     scores = read(f"{out}/scores")
     return Trained(
-        path=model_path or f"{out}/model",
-        model=ml.load_model(model_path or f"{out}/model"),
+        path=f"{out}/model",
+        model=ml.load_model(spark, f"{out}/model"),
         summary=read(f"{out}/summary"),
         scores=scores,
         best=ml.best_candidate(scores),
@@ -128,29 +129,31 @@ def load_trained(spark: SparkSession, out: str, model_path: str | None = None) -
 
 
 def _input_key(spark: SparkSession, folder: str, budget: Budget) -> str:
-    parts = {"budget": [budget.candidates, budget.rounds], "version": 1}
+    """Names the data files that a model comes from and the budget it was trained with."""
+    parts: dict = {"budget": [budget.candidates, budget.rounds, budget.rows], "version": 2}
     for name in ("tour_matches", "lower_tier_matches", "roster"):
-        path = table_path(folder, name)
-        fs, p = _fs(spark, path)
-        st = fs.getFileStatus(p)
-        parts[name] = [str(p.makeQualified(fs.getUri(), fs.getWorkingDirectory())), st.getLen(), st.getModificationTime()]
+        fs, p = _fs(spark, table_path(folder, name))
+        files = fs.listFiles(p, True)
+        parts[name] = []
+        while files.hasNext():
+            st = files.next()
+            parts[name].append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
+        parts[name].sort()
     return hashlib.sha1(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:16]
 
 
-def trained_model(spark: SparkSession, folder: str, budget: Budget | None = None) -> Trained:
-    """The trained model of ``folder``: reused when the same inputs and budget were trained.
+def reuse_or_train(spark: SparkSession, out: str, train: Callable[[str], Trained]) -> Trained:
+    """The result kept at ``out``, or that of ``train``, which writes into the folder it is given.
 
     Training writes into a private folder that is then renamed into place in one step, so
     concurrent jobs never see or overwrite a half-written model; a job that loses the race
     loads the winner's.
     """
-    budget = budget or Budget.from_session(spark)
-    out = f"{work_dir(spark)}/models/{_input_key(spark, folder, budget)}"
     fs, done = _fs(spark, out)
     if fs.exists(done):
         return load_trained(spark, out)
     private = new_folder(spark, "training")
-    train_and_evaluate_at(training_matchups(spark, folder), private, budget)
+    train(private)
     _, src = _fs(spark, private)
     fs.mkdirs(done.getParent())
     if not fs.rename(src, done) and not fs.exists(done):
@@ -158,6 +161,16 @@ def trained_model(spark: SparkSession, folder: str, budget: Budget | None = None
     return load_trained(spark, out)
 
 
+def trained_model(spark: SparkSession, folder: str, budget: Budget | None = None) -> Trained:
+    """The trained model of ``folder``: reused when the same inputs and budget were trained."""
+    budget = budget or Budget.from_session(spark)
+
+    def train(out: str) -> Trained:
+        return train_and_evaluate_at(*split_matchups(training_matchups(spark, folder)), out, budget)
+
+    return reuse_or_train(spark, f"{work_dir(spark)}/models/{_input_key(spark, folder, budget)}", train)
+
+
 # ---------------------------------------------------------------- jobs (spark, folder)
 
 
@@ -203,8 +216,8 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     of the first), so no join is needed to line the scores up.
     """
     t = trained_model(spark, folder)
-    path = ml.save_model(t.model, new_folder(spark, "model_copy"))
-    loaded = ml.load_model(path)
+    path = ml.save_model(spark, t.model, new_folder(spark, "model_copy"))
+    loaded = ml.load_model(spark, path)
     _, test = split_matchups(training_matchups(spark, folder))
     first = ml.probability_of_a(t.model, test).withColumnRenamed("p", "p_saved").drop("prediction")
     second = ml.probability_of_a(loaded, first)

@@ -1,17 +1,20 @@
 """The trained model beats chance, survives a save and load, and its curve ends at its loss."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from data_folders import folder
+from courtside.operators import boosting
 from courtside.operators import model as ml
+from courtside.operators.boosting import Trees, grow
 from courtside.operators.metrics import log_loss, roc_auc_value
 from courtside.plans.training import Budget, split_matchups, trained_model, training_matchups
 
 
 @pytest.fixture(scope="module")
 def trained(spark):
-    return trained_model(spark, folder("sf0.01"), Budget(candidates=1, rounds=15, parallelism=4))
+    return trained_model(spark, folder("sf0.01"), Budget(candidates=2, rounds=15))
 
 
 def test_candidates_come_from_the_grid():
@@ -31,8 +34,8 @@ def test_holdout_auc_beats_chance(trained):
 
 def test_round_trip_gives_identical_scores(spark, trained, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("model"))
-    ml.save_model(trained.model, path)
-    loaded = ml.load_model(path)
+    ml.save_model(spark, trained.model, path)
+    loaded = ml.load_model(spark, path)
     _, test = split_matchups(training_matchups(spark, folder("sf0.01")))
     a = ml.probability_of_a(trained.model, test).withColumnRenamed("p", "p_saved").drop("prediction")
     b = ml.probability_of_a(loaded, a)
@@ -51,3 +54,38 @@ def test_curve_ends_at_holdout_loss(spark, trained):
 
 def test_models_get_all_rounds_unless_set(spark):
     assert Budget.from_session(spark).rounds == Budget().rounds == 1000
+
+
+def test_first_split_is_the_best_of_all():
+    rng = np.random.default_rng(5)
+    x, weight = rng.integers(0, 9, (400, 3)).astype(float), rng.uniform(0.5, 2, 400)
+    y = (x[:, 1] + rng.normal(size=400) * 3 > 4).astype(float)
+    c = dict(max_depth=1, learning_rate=0.5, subsample=1.0, colsample_bytree=1.0, gamma=0.0, reg_alpha=0.5, reg_lambda=1.5)
+    (feature, cut, leaves), = grow(x, y, weight, c, 1, 0)
+    g, h = weight * (0.5 - y), weight * 0.25
+
+    def strength(own):
+        return max(abs(g[own].sum()) - 0.5, 0) ** 2 / (h[own].sum() + 1.5)
+
+    gains = {(f, v): strength(x[:, f] <= v) + strength(x[:, f] > v) for f in range(3) for v in range(8)}
+    assert gains[feature[0], cut[0]] == pytest.approx(max(gains.values()))
+    right = x[:, feature[0]] > cut[0]
+    value = -0.5 * np.sign(g[right].sum()) * max(abs(g[right].sum()) - 0.5, 0) / (h[right].sum() + 1.5)
+    assert leaves[1] == pytest.approx(value)
+    trees = Trees(1, feature[None], cut[None], leaves[None])
+    assert trees.log_odds(x) == pytest.approx(np.where(right, leaves[1], leaves[0]))
+
+
+def test_rows_in_several_blocks_are_one_model(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 150)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(500, 4))
+    rows = [(f"k{i}", v.tolist(), int(v[0] > 0), 1.0, i % 2) for i, v in enumerate(x)]
+    frame = spark.createDataFrame(rows, "key string, x array<double>, target int, weight double, fold int")
+    c = dict(candidate=4, max_depth=3, learning_rate=0.3, subsample=0.8, colsample_bytree=1.0, gamma=0.0, reg_alpha=0.0, reg_lambda=1.0)
+    trees = boosting.grow_models(frame, 500, [c], [boosting.WHOLE, 0, 1], 20, 1).cache()
+    assert trees.count() == 3 * 4 * 20 and trees.select("block").distinct().count() == 4
+    again = boosting.grow_models(frame.repartition(7), 500, [c], [boosting.WHOLE, 0, 1], 20, 1)
+    assert again.exceptAll(trees).count() == 0
+    scores = boosting.fold_scores(frame, trees, [4]).collect()
+    assert len(scores) == 2 and all(r["val_rows"] == 250 and r["accuracy"] > 0.9 for r in scores)
