@@ -29,13 +29,13 @@ IDENTITY_COLUMNS = (
 MATCHUP_COLUMNS = IDENTITY_COLUMNS + FEATURES
 
 
-def matchup_identity(matches: DataFrame) -> DataFrame:
-    """Identifying columns of each match row."""
+def matchup_identity(matches: DataFrame, *carried: str) -> DataFrame:
+    """Identifying columns of each match row, and any others asked for."""
     return matches.select(
         match_id(F.col("tourney_id"), F.col("match_num")).alias("match_id"),
         "surface",
         F.col("match_date").alias("tourney_date"),
-        "winner_name", "loser_name", "winner_id", "loser_id",
+        "winner_name", "loser_name", "winner_id", "loser_id", *carried,
     )
 
 
@@ -99,9 +99,9 @@ def surface_difference(surface: Column) -> Column:
     return out.alias("diff_surface_wr")
 
 
-def with_lookups(matches: DataFrame, players: DataFrame) -> DataFrame:
+def with_lookups(matches: DataFrame, players: DataFrame, *carried: str) -> DataFrame:
     """Oriented match rows with both players' rows attached (NULL when absent)."""
-    oriented = orient(matchup_identity(matches))
+    oriented = orient(matchup_identity(matches, *carried))
     return attach_players(oriented, players_by_name(players), "player_a_name", "player_b_name")
 
 

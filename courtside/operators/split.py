@@ -50,6 +50,23 @@ def stratified_split(
     return out.withColumn("is_test", F.col("_class_rank") <= F.col("test_quota"))
 
 
+def latest_seasons(seasons: dict[int, int], share: float = 0.1) -> int:
+    """First year of the fewest latest seasons that together hold at least ``share`` of the rows."""
+    held, wanted = 0, share * sum(seasons.values())
+    for year in sorted(seasons, reverse=True):
+        held += seasons[year]
+        if held >= wanted:
+            return year
+    raise ValueError("no season has any match")
+
+
+def folds_of_all(train: DataFrame, label: str = "target", n_folds: int = 10) -> DataFrame:
+    """``fold`` for rows that are all for training, as :func:`stratified_folds` gives it."""
+    sizes = train.groupBy(label).agg(F.count(F.lit(1)).alias("class_rows"))  # one row per class label
+    ranked = rank_in_class(train, label).join(F.broadcast(sizes), label)
+    return stratified_folds(ranked.withColumns({"test_quota": F.lit(0), "is_test": F.lit(False)}), n_folds)
+
+
 def stratified_folds(split: DataFrame, n_folds: int = 10) -> DataFrame:
     """Training rows of :func:`stratified_split` with ``fold`` 0..n_folds-1.
 

@@ -65,6 +65,7 @@ class Trained:
     best: DataFrame
     cv: DataFrame
     curve: DataFrame
+    holdout: DataFrame
 
 
 def training_matchups(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +110,7 @@ def train_and_evaluate_at(train: DataFrame, test: DataFrame, out: str, budget: B
         SUMMARY_SCHEMA,
     )
     curve = ml.holdout_log_loss_curve(model, test)
-    for name, df in (("summary", summary), ("scores", scores), ("cv", cv), ("curve", curve)):
+    for name, df in (("summary", summary), ("scores", scores), ("cv", cv), ("curve", curve), ("holdout", scored)):
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     return load_trained(spark, out)
 
@@ -125,12 +126,13 @@ def load_trained(spark: SparkSession, out: str) -> Trained:
         best=ml.best_candidate(scores),
         cv=read(f"{out}/cv"),
         curve=read(f"{out}/curve"),
+        holdout=read(f"{out}/holdout"),
     )
 
 
-def _input_key(spark: SparkSession, folder: str, budget: Budget) -> str:
+def input_key(spark: SparkSession, folder: str, budget: Budget) -> str:
     """Names the data files that a model comes from and the budget it was trained with."""
-    parts: dict = {"budget": [budget.candidates, budget.rounds, budget.rows], "version": 2}
+    parts: dict = {"budget": [budget.candidates, budget.rounds, budget.rows], "version": 3}
     for name in ("tour_matches", "lower_tier_matches", "roster"):
         fs, p = _fs(spark, table_path(folder, name))
         files = fs.listFiles(p, True)
@@ -168,7 +170,7 @@ def trained_model(spark: SparkSession, folder: str, budget: Budget | None = None
     def train(out: str) -> Trained:
         return train_and_evaluate_at(*split_matchups(training_matchups(spark, folder)), out, budget)
 
-    return reuse_or_train(spark, f"{work_dir(spark)}/models/{_input_key(spark, folder, budget)}", train)
+    return reuse_or_train(spark, f"{work_dir(spark)}/models/{input_key(spark, folder, budget)}", train)
 
 
 # ---------------------------------------------------------------- jobs (spark, folder)
