@@ -134,6 +134,16 @@ def missing_summary(table: DataFrame) -> DataFrame:
     return long.withColumn("rank", F.row_number().over(w).cast("long"))
 
 
+def opponent_averages(matches: DataFrame) -> DataFrame:
+    """Per player, the mean of each serve statistic of the other side of their matches."""
+    sides = [
+        F.struct(F.col(f"{me}_name").alias("player_name"), *[F.col(f"{other}_{s}").alias(s) for s in MATCH_STATS])
+        for me, other in (("winner", "loser"), ("loser", "winner"))
+    ]
+    rows = matches.select(F.inline(F.array(*sides)))
+    return rows.groupBy("player_name").agg(*[r4(F.avg(s)).alias(f"career_avg_opponent_{s}") for s in MATCH_STATS])
+
+
 def distinct_players(rows: DataFrame) -> DataFrame:
     """Distinct player names with the number of player rows carrying each."""
     return rows.groupBy("player_name").agg(F.count(F.lit(1)).alias("matches"))

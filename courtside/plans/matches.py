@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import MATCH_STATS
 from courtside.operators import clean
+from courtside.operators import audit
 from courtside.operators.career import distinct_players as count_players
 from courtside.operators.career import head_to_head as pair_records
+from courtside.operators.career import opponent_averages
 from courtside.operators.history import PLAYER_MATCH_COLUMNS, player_matches as expand
-from courtside.sources.storage import new_folder
+from courtside.sources.storage import materialize, new_folder
 from courtside.sources.tables import read_folder_matches
 from courtside.sources import schemas
 
@@ -111,3 +113,21 @@ def distinct_players(spark: SparkSession, folder: str) -> DataFrame:
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """Head-to-head records: per ordered pair of players, matches against each other and wins."""
     return pair_records(expand(load_clean_matches(spark, folder)))
+
+
+def career_opponent_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player, how well their opponents served against them over the career."""
+    return opponent_averages(load_clean_matches(spark, folder))
+
+
+def match_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per match file, the rows with each fault; the faulty rows are written with their faults."""
+    checked = materialize(audit.with_faults(load_clean_matches(spark, folder)))
+    checked.filter(F.size("faults") > 0).write.parquet(new_folder(spark, "set_aside_matches"))
+    return audit.fault_counts(checked)
+
+
+def career_identity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player id, the matches that its career by name lacks and those of others that it holds."""
+    sides = [F.struct(F.col(f"{s}_id").alias("player_id"), F.col(f"{s}_name").alias("player_name")) for s in SIDES]
+    return audit.career_identities(load_clean_matches(spark, folder).select(F.inline(F.array(*sides))))

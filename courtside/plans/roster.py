@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from courtside.operators import players as ops
 from courtside.operators.history import player_matches
 from courtside.operators.matchups import build_matchups
+from courtside.operators.names import reconcile
 from courtside.operators.split import stratified_split
+from courtside.operators.strength import player_strength as strengths
 from courtside.plans.analysis import career_table
 from courtside.plans.matches import load_clean_matches
 from courtside.sources import schemas
 from courtside.sources.snapshots import publish, read_current
 from courtside.sources.storage import materialize, work_dir
-from courtside.sources.tables import read_player_table, read_register, read_requests, table_path
+from courtside.sources.tables import read_folder_matches, read_player_table, read_register, read_requests, table_path
 
 
 def register(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +107,41 @@ def build_players(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def refresh_player_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the stored player table from the register with current career statistics.
+
+    The table is kept in one place for later jobs; the counts of the load are stored beside it.
+    """
+    root = player_table_root(spark)
+    built, audit = build_and_store_players(spark, register(spark, folder), root)
+    career = materialize(career_table(spark, folder))
+    publish(ops.update_player_stats(built, career), root)
+    updated = built.join(career.select(F.col("player_name").alias("name")), "name", "left_semi")
+    publish(audit.unionByName(ops.count_stage(updated, "players_updated")), f"{root}_load_audit")
+    return read_current(spark, root, schemas.PLAYER_TABLE)
+
+
+def player_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating of every player by results against rated opponents, with the register's name."""
+    results = [m.select("winner_id", "loser_id") for m in read_folder_matches(spark, folder)]
+    named = ops.drop_nameless(ops.with_full_name(register(spark, folder), "player_name"), "player_name")
+    rated = strengths(results[0].unionByName(results[1]))
+    return rated.join(named.select("player_id", "player_name"), "player_id", "left").select(
+        "player_id", "player_name", "matches", "wins", "rating"
+    )
+
+
+def reconcile_player_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names in matches and requests that the stored player table lacks, and the stored name they mean."""
+    def uses(df: DataFrame, columns: tuple[str, str], matches: int) -> DataFrame:
+        names = df.select(F.explode(F.array(*columns)).alias("name"))
+        return names.select("name", F.lit(matches).alias("match_uses"), F.lit(1 - matches).alias("request_uses"))
+
+    used = [uses(m, ("winner_name", "loser_name"), 1) for m in read_folder_matches(spark, folder)]
+    used.append(uses(read_requests(spark, table_path(folder, "predict_requests")), ("p1", "p2"), 0))
+    return reconcile(ops.union_all(used), roster(spark, folder))
+
+
 def replace_player_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored table with freshly built rows; ids restart at 1."""
     built = ops.build_players(register(spark, folder))
