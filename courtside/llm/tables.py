@@ -24,12 +24,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, a table read from files, with a ``row`` that no other row has and that is the same on every read."""
+    """Each row of ``docs``, a table read from files, as the struct ``document`` with a ``row`` of its own.
+
+    The number is the same on every read, and the struct keeps all columns whatever their names.
+    """
     file = F.col("_metadata.file_path").alias("file")
-    files = sorted(r["file"] for r in docs.select(file).distinct().collect())
+    files = sorted(r[0] for r in docs.select(file).distinct().collect())
     first = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "file string, first long")
-    rows = docs.select("*", file, F.col("_metadata.row_index").alias("index")).join(F.broadcast(first), "file")
-    return rows.select(*docs.columns, (F.col("first") + F.col("index")).alias("row"))
+    rows = docs.select(F.struct("*").alias("document"), file, F.col("_metadata.row_index").alias("index")).join(F.broadcast(first), "file")
+    return rows.select("document", (F.col("first") + F.col("index")).alias("row"))
 
 
 def id_fold(doc_id: Column, folds: int) -> Column:

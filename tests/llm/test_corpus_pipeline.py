@@ -43,3 +43,15 @@ def test_quality_judges_each_row_by_its_own_text(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     odd = [(None, sentence(300, 12), "en"), (None, bad[0], "en"), (500, bad[1], "en"), (500, good[3], "en")]
     assert kept(corpus_pipeline.good_quality, spark, rows + odd, str(tmp_path)) == sorted(rows[:80] + [odd[0], odd[3]], key=str)
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    extra = ("row", "file", "index", "first", "score", "document", "lang_pred", "own_1")
+    rows = [(i, sentence(i, 12), "en", *[f"{c}{i}" for c in extra]) for i in range(40)]
+    schema = DOCS + "".join(f", {c} string" for c in extra)
+    docs = stored(spark.createDataFrame(rows, schema), "documents")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, str(tmp_path)), "stage")
+        assert sorted(map(tuple, docs.collect())) == rows, name
