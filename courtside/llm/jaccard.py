@@ -8,8 +8,9 @@ Two texts link when their sets share at least ``percent`` % of their union.  No
    shingle's hash bucket occurs in all texts, so passages that many texts quote come last.
 3. The sets that hold such a shingle form a tile, sorted by size.  Only sizes within ``percent`` % of
    each other can be similar, so a tile is a band that slides along its sizes.
-4. Every set has a bitmap of its hashed shingles.  Bits that one bitmap has and the other lacks stand
-   for shingles they do not share, which bounds the overlap from above; most pairs end here.
+4. Every set has a bitmap of its hashed shingles, two to four times as wide as the set is large.  Bits
+   that one bitmap has and the other lacks stand for shingles they do not share, which bounds the
+   overlap from above; most pairs end here, of long texts too.
 5. What is left is decided by intersecting the sorted shingle arrays.
 
 Small tiles give all their pairs.  In a large one, usually many near copies of one text, each set is
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ from courtside.operators.sequence import broadcast_if_small
 
 PERCENT = 75
 BUCKET_BITS = 20
-BITMAP = 1024
+LEAST_BITS = 1024
 SMALL_TILE = 8
 TILE_BLOCK = 1024
 PAIRS_TO_BROADCAST = 1_000_000
@@ -55,12 +57,18 @@ def _identity(shingles: np.ndarray) -> int:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each shingle, at its hash modulo the width."""
-    bits = np.zeros(BITMAP, bool)
-    bits[(shingles & np.uint64(BITMAP - 1)).astype(np.int64)] = True
+    """One bit for each shingle, at its hash modulo the width, a power of two that grows with the set."""
+    width = max(LEAST_BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[(shingles & np.uint64(width - 1)).astype(np.int64)] = True
     return np.packbits(bits)
 
 
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """Bitmaps (one a row, as 64-bit words) as they would be at a smaller width of so many words."""
+    return np.bitwise_or.reduce(bits.reshape(len(bits), -1, words), axis=1)
+
+
 def most_shared(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """Upper bound of the overlap of sets with bitmaps ``a`` and ``b`` (as 64-bit words) and sizes ``n_a`` and ``n_b``."""
     return np.minimum(n_a - np.bitwise_count(a & ~b).sum(-1, dtype=np.int64), n_b - np.bitwise_count(b & ~a).sum(-1, dtype=np.int64))
@@ -204,9 +212,21 @@ def _tiles(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _words64(column: pa.Array) -> np.ndarray:
+    """Bitmaps of one width as rows of 64-bit words."""
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
+def _most_shared_of_pairs(a: pa.Array, b: pa.Array, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """:func:`most_shared` for bitmaps of any widths; of each pair the wider one is folded."""
+    widths = np.c_[pc.binary_length(a).to_numpy(), pc.binary_length(b).to_numpy()]
+    most = np.zeros(len(a), np.int64)
+    for own in np.unique(widths, axis=0):
+        at, words = np.flatnonzero((widths == own).all(1)), int(own.min()) // 8
+        x, y = (folded(_words64(c.take(pa.array(at))), words) for c in (a, b))
+        most[at] = most_shared(x, y, n_a[at], n_b[at])
+    return most
+
+
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that the bound of their bitmaps does not rule out."""
 
@@ -214,7 +234,7 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-                most = most_shared(_words64(batch.column("bits_a")), _words64(batch.column("bits_b")), n_a, n_b)
+                most = _most_shared_of_pairs(batch.column("bits_a"), batch.column("bits_b"), n_a, n_b)
                 batch = batch.filter(pa.array(_similar(most, n_a, n_b, percent)))
             yield batch.select(["a", "b"])
 
@@ -279,16 +299,22 @@ def _across(tiles: DataFrame, sets: DataFrame, joined: DataFrame, percent: int,
 
     def compare(block: pa.Table) -> pa.Table:
         sets, part, n, own = (block[c].to_numpy() for c in ("set_id", "component", "n", "own"))
-        within, bits = block["i"][0].as_py() == block["j"][0].as_py(), _words64(block["bits"].combine_chunks())
+        within = block["i"][0].as_py() == block["j"][0].as_py()
         order = np.argsort(n, kind="stable")
-        sets, part, n, own, bits = sets[order], part[order], n[order], own[order], bits[order]
+        sets, part, n, own = sets[order], part[order], n[order], own[order]
         last = np.searchsorted(percent * n, 100 * n, "right")  # the band of sizes above each set
+        bits = [np.frombuffer(b, np.uint64)[None] for b in block["bits"].take(pa.array(order)).to_pylist()]
+        width = np.array([b.shape[1] for b in bits])
+        # By width: the first set that has it, and the bitmaps from there to the end of its last band, folded to it.
+        first = {w: int(np.searchsorted(width, w)) for w in np.unique(width).tolist()}
+        views = {w: np.concatenate([folded(b, w) for b in bits[lo : last[width == w].max()]]) for w, lo in first.items()}
         found = [np.zeros((0, 2), np.int64)]
         best, partner = np.zeros(len(n)), np.full(len(n), -1)
         for k in range(len(n)):
             at = np.arange(k + 1, last[k])
             at = at[(part[at] != part[k]) & (within | (own[at] != own[k]))]
-            most = most_shared(bits[k], bits[at], n[k], n[at])
+            lo, view = first[width[k]], views[width[k]]
+            most = most_shared(view[k - lo], view[at - lo], n[k], n[at])
             likely = _similar(most, n[k], n[at], percent)
             at, most = at[likely], most[likely]
             if not nearest:
