@@ -15,10 +15,12 @@ Null texts count as empty and hold the end mark only.  An empty table gives an e
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -35,10 +37,22 @@ END_ID = 2
 # How this kind of tokenizer splits text before it joins bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The splitting engine keeps a step for every character of white space and ends at a million of them.
+LONG_RUN = 100_000
+_long_run = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_RUN},}}")
+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, slot long"
 
 
-def load_byte_tokenizer(path: str) -> tiktoken.Encoding:
+@dataclass(frozen=True)
+class ByteTokenizer:
+    """One vocabulary twice: for whole texts, and for runs of white space that stay in one piece."""
+
+    texts: tiktoken.Encoding
+    spaces: tiktoken.Encoding
+
+
+def load_byte_tokenizer(path: str) -> ByteTokenizer:
     """A byte-level BPE tokenizer from its JSON file, with the tokens that the file adds to the vocabulary."""
     content = json.loads(Path(path).read_text(encoding="utf-8"))
     vocabulary, added = content["model"]["vocab"], {t["content"]: t["id"] for t in content["added_tokens"]}
@@ -47,15 +61,25 @@ def load_byte_tokenizer(path: str) -> tiktoken.Encoding:
     hidden = [b for b in range(256) if b not in shown]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
     ranks = {bytes(byte[c] for c in piece): rank for piece, rank in vocabulary.items() if piece not in added}
-    return tiktoken.Encoding(Path(path).stem, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    texts, spaces = (tiktoken.Encoding(Path(path).stem, pat_str=p, mergeable_ranks=ranks, special_tokens=added) for p in (SPLIT, r"\s+"))
+    return ByteTokenizer(texts, spaces)
 
 
-def token_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+def token_ids(tokenizer: ByteTokenizer, text: str) -> list[int]:
     """Ids of a text.  It splits at added tokens first, and each of those is one id."""
-    return tokenizer.encode(text, allowed_special="all")
-
-
-def cut_pieces(docs: DataFrame, tokenizer: tiktoken.Encoding, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
+    ids, at = [], 0
+    for run in _long_run.finditer(text) if len(text) >= LONG_RUN else ():
+        end = run.end()
+        # The last character of a run goes with the word that follows.
+        if end < len(text) and not text.startswith(tuple(tokenizer.texts.special_tokens_set), end):
+            end -= 1
+        ids += tokenizer.texts.encode(text[at : run.start()], allowed_special="all")
+        ids += tokenizer.spaces.encode(text[run.start() : end])
+        at = end
+    return ids + tokenizer.texts.encode(text[at:], allowed_special="all")
+
+
+def cut_pieces(docs: DataFrame, tokenizer: ByteTokenizer, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
     """Pieces of every text, each with its number among those of its length in its partition."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

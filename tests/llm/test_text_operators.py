@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,10 +63,22 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_bitmaps_of_any_width_bound_the_overlap_from_above():
+    rng = np.random.default_rng(5)
+    for size in (1, 5, 500, 520, 2_000, 2_100, 40_000):
+        common = rng.integers(0, 1 << 63, size, np.uint64)
+        a = np.unique(np.r_[common, rng.integers(0, 1 << 63, size // 3, np.uint64)])
+        b = np.unique(np.r_[common, rng.integers(0, 1 << 63, size * 2, np.uint64)])
+        bits = [pa.array([jaccard.bitmap(s).tobytes()], pa.binary()) for s in (a, b)]
+        most = jaccard._most_shared_of_pairs(*bits, np.array([len(a)]), np.array([len(b)]))[0]
+        assert len(np.intersect1d(a, b)) <= most < len(np.intersect1d(a, b)) + max(2, size // 4)
+
+
 @pytest.mark.parametrize("small_tile", [8, 2])
 def test_similar_texts_are_those_of_all_pairs(spark, monkeypatch, small_tile):
     monkeypatch.setattr(jaccard, "SMALL_TILE", small_tile)
     texts = ODD + near_copies() + near_copies()[:9]
+    texts += [" ".join(map(str, range(n))) for n in (505, 518, 530, 900)]  # around a change of bitmap width
     sets = [shingles(t) for t in texts]
     root = list(range(len(texts)))
     for i, j in itertools.combinations(range(len(texts)), 2):
@@ -135,6 +148,15 @@ def test_byte_tokenizer_equals_its_library():
         assert token_ids(own, text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_long_white_space_has_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    own, library = load_byte_tokenizer(path), Tokenizer.from_file(path)
+    for text in ["a" + " " * 2_000_000 + "b c", " " * 150_000, "x" + "\n\t " * 50_000 + "<|endoftext|>" + " " * 100_001 + "é"]:
+        assert token_ids(own, text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_counts_a_control_string_as_one_token(spark):
     tokenizer = load_byte_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = spark.createDataFrame([(1, "<|endoftext|>")], "doc_id long, text string")  # made up
