@@ -22,6 +22,8 @@ JOBS: dict[str, Job] = {
     "player_matches": matches.player_matches,
     "distinct_players": matches.distinct_players,
     "head_to_head": matches.head_to_head,
+    "common_opponents": matches.common_opponents,
+    "score_records": matches.score_records,
     "career_opponent_averages": matches.career_opponent_averages,
     "match_file_audit": matches.match_file_audit,
     "career_identity_audit": matches.career_identity_audit,
@@ -63,6 +65,7 @@ JOBS: dict[str, Job] = {
     "update_player_stats": roster.update_player_stats,
     "refresh_player_table": roster.refresh_player_table,
     "player_strength": roster.player_strength,
+    "player_comparison": roster.player_comparison,
     "reconcile_player_names": roster.reconcile_player_names,
     "load_audit": roster.load_audit,
     "matchup_identity": features.matchup_identity,

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import MATCH_STATS
 from courtside.operators import clean
-from courtside.operators import audit
+from courtside.operators import audit, records
 from courtside.operators.career import distinct_players as count_players
 from courtside.operators.career import head_to_head as pair_records
 from courtside.operators.career import opponent_averages
 from courtside.operators.history import PLAYER_MATCH_COLUMNS, player_matches as expand
 from courtside.sources.storage import materialize, new_folder
-from courtside.sources.tables import read_folder_matches
+from courtside.sources.tables import read_folder_matches, read_requests, table_path
 from courtside.sources import schemas
 
 KEY = ("tourney_id", "match_num")
@@ -115,6 +115,25 @@ def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     return pair_records(expand(load_clean_matches(spark, folder)))
 
 
+def requested_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of players that prediction requests ask about."""
+    return records.requested_pairs(read_requests(spark, table_path(folder, "predict_requests")))
+
+
+def common_opponents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every requested pair of players, how each did against the opponents both have met."""
+    return records.common_opponents(requested_pairs(spark, folder), expand(load_clean_matches(spark, folder)))
+
+
+def score_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player, sets, games, tie-breaks and deciding sets; matches with an unreadable score are written aside."""
+    columns = (*KEY, "winner_name", "loser_name", "score", "best_of", "source_file")
+    tour, lower = (clean.fill_names(m).select(*columns) for m in read_folder_matches(spark, folder))
+    scored = records.read_scores(tour.unionByName(lower))
+    scored.filter("not readable").select(*columns).write.parquet(new_folder(spark, "unreadable_scores"))
+    return records.score_records(scored)
+
+
 def career_opponent_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Per player, how well their opponents served against them over the career."""
     return opponent_averages(load_clean_matches(spark, folder))

@@ -13,6 +13,7 @@ from courtside.operators import players as ops
 from courtside.operators.history import player_matches
 from courtside.operators.matchups import build_matchups
 from courtside.operators.names import reconcile
+from courtside.operators.records import compare_players, requested_pairs
 from courtside.operators.split import stratified_split
 from courtside.operators.strength import player_strength as strengths
 from courtside.plans.analysis import career_table
@@ -131,6 +132,12 @@ def player_strength(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def player_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """For every requested pair of players, each statistic side by side and where both stand among all players."""
+    players = materialize(ops.dedupe_players(refreshed_roster(spark, folder)))
+    return compare_players(requested_pairs(read_requests(spark, table_path(folder, "predict_requests"))), players)
+
+
 def reconcile_player_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names in matches and requests that the stored player table lacks, and the stored name they mean."""
     def uses(df: DataFrame, columns: tuple[str, str], matches: int) -> DataFrame:

@@ -13,6 +13,7 @@ ODD_CHECKED = (
     "rolling_serve_stats", "rolling_surface_partitioned", "pre_match_form", "full_analysis",
     "missing_summary", "build_players", "dedupe_players", "update_player_stats", "build_matchups",
     "stratified_split", "stratified_folds", "resolve_requests", "validate_requests", "encode_categories",
+    "common_opponents", "score_records",
 )
 
 
