@@ -2,7 +2,7 @@
 
 Both players are looked up by exact name in the stored player table (one row per name,
 the highest id winning).  The lookup side has one row per name, so the join never
-multiplies matches; it is broadcast when its counted size allows, and otherwise a
+multiplies matches; it is broadcast when its measured size allows, and otherwise a
 sort-merge join whose skewed keys adaptive execution splits.
 """
 
@@ -19,7 +19,10 @@ from courtside.functions.columns import (
     tag_hash,
 )
 from courtside.operators.players import PLAYER_COLUMNS, dedupe_players
-from courtside.operators.sequence import BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS, conf_int
+from courtside.operators.sequence import conf_int
+
+BROADCAST_BYTES_CONF = "courtside.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 FLIP_TAG = "flip6"
 IDENTITY_COLUMNS = (
@@ -65,12 +68,15 @@ def _side(lookup: DataFrame, prefix: str) -> DataFrame:
     return lookup.select(*[F.col(c).alias(f"{prefix}{c}") for c in PLAYER_COLUMNS])
 
 
-def attach_players(
-    rows: DataFrame, lookup: DataFrame, left: str, right: str, max_broadcast_rows: int | None = None
-) -> DataFrame:
+def _lookup_bytes(lookup: DataFrame) -> int:
+    """Size of the lookup rows in memory: eight bytes a column, and the names."""
+    row = F.lit(8 * len(PLAYER_COLUMNS)) + F.coalesce(F.octet_length("name"), F.lit(0))
+    return lookup.agg(F.sum(row)).first()[0] or 0
+
+
+def attach_players(rows: DataFrame, lookup: DataFrame, left: str, right: str) -> DataFrame:
     """Left-join the player row of name column ``left`` (prefix ``a_``) and ``right`` (``b_``)."""
-    limit = max_broadcast_rows or conf_int(rows, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
-    small = lookup.count() <= limit
+    small = _lookup_bytes(lookup) <= conf_int(rows, BROADCAST_BYTES_CONF, DEFAULT_BROADCAST_BYTES)
     a, b = _side(lookup, "a_"), _side(lookup, "b_")
     if small:
         a, b = F.broadcast(a), F.broadcast(b)

@@ -2,7 +2,7 @@
 
 from courtside.operators import records
 from courtside.operators.impute import knn_neighbours
-from courtside.plans import roster
+from courtside.plans import features, roster
 
 MATCHES = "winner_name string, loser_name string, score string, best_of int"
 
@@ -42,3 +42,13 @@ def test_donors_are_named_by_their_row(spark):
     found = knn_neighbours(table, k=2).orderBy("neighbour").collect()
     assert [(r["player_name"], r["column"]) for r in found] == [("p3", "won")] * 2
     assert [(r["donor_player_name"], r["donor_match_num"]) for r in found] == [("p2", 2), ("p4", 4)]
+
+
+def test_a_large_player_lookup_is_joined_without_broadcast(spark, small):
+    matches = features.attach_player_stats(spark, small)
+    expected = sorted(map(str, matches.collect()))
+    spark.conf.set("courtside.broadcast.maxBytes", "1")
+    try:
+        assert sorted(map(str, features.attach_player_stats(spark, small).collect())) == expected
+    finally:
+        spark.conf.unset("courtside.broadcast.maxBytes")
