@@ -1,5 +1,7 @@
 """The trained model beats chance, survives a save and load, and its curve ends at its loss."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from courtside.operators import model as ml
 from courtside.operators.boosting import Trees, grow
 from courtside.operators.metrics import log_loss, roc_auc_value
 from courtside.plans.training import Budget, split_matchups, trained_model, training_matchups
+from courtside.sources.storage import materialize
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +92,45 @@ def test_rows_in_several_blocks_are_one_model(spark, monkeypatch):
     assert again.exceptAll(trees).count() == 0
     scores = boosting.fold_scores(frame, trees, [4]).collect()
     assert len(scores) == 2 and all(r["val_rows"] == 250 and r["accuracy"] > 0.9 for r in scores)
+
+
+def walk(trees, x):
+    """Log odds by following every row from node to node."""
+    total, every, inner = np.zeros(len(x)), np.arange(len(x)), trees.cuts.shape[1]
+    for feature, cut, leaf in zip(trees.features, trees.cuts, trees.leaves):
+        at = np.zeros(len(x), np.int64)
+        for _ in range(inner.bit_length()):
+            at = 2 * at + 1 + (x[every, feature[at]] > cut[at])
+        total += leaf[at - inner] / trees.blocks
+    return total
+
+
+def test_many_rows_go_down_a_tree_at_once():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(16_001, 6))
+    y = (x[:, 0] * x[:, 1] + rng.normal(size=len(x)) > 0).astype(float)
+    c = dict(max_depth=9, learning_rate=0.1, subsample=0.7, colsample_bytree=0.7, gamma=0.0, reg_alpha=0.0, reg_lambda=1.0)
+    grown = list(grow(x[:4000], y[:4000], np.ones(4000), c, 40, 1))
+    trees = Trees(2, *[np.stack([t[i] for t in grown]) for i in range(3)])
+    seconds = {}
+    for f in (walk, Trees.log_odds):
+        runs = []
+        for _ in range(3):
+            start = time.process_time()
+            odds = f(trees, x)
+            runs.append(time.process_time() - start)
+        seconds[f] = min(runs)
+        assert np.array_equal(odds, walk(trees, x))
+    assert seconds[Trees.log_odds] < seconds[walk] / 2
+    assert np.array_equal(trees.log_odds(x[:3]), walk(trees, x[:3]))
+
+
+def test_trees_without_splits_give_their_first_leaf():
+    trees = Trees(1, np.zeros((2, 3), int), np.full((2, 3), np.inf), np.array([[0.5, 9, 9, 9], [0.25, 9, 9, 9]]))
+    assert trees.log_odds(np.ones((5, 2))).tolist() == [0.75] * 5
+
+
+def test_rows_to_score_are_dealt_evenly(spark):
+    rows = spark.range(200_000).repartition(1).selectExpr("id as match_id", "cast(rand(1) as double) as x", "uuid() as note")
+    sizes = materialize(ml.spread(rows)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 150_000
