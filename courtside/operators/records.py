@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import PLAYER_STAT_COLUMNS, UNKNOWN_PLAYER, nan_to_null, r4
+from courtside.sources.storage import materialize
 
 RETIRED, WALKOVER = "RET", "W/O"
 COUNTS = ("sets", "games", "tiebreaks", "deciders")
@@ -76,21 +77,46 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
     return named.select(F.least("p1", "p2").alias("player_a"), F.greatest("p1", "p2").alias("player_b")).distinct()
 
 
+def opponents_of_fewer(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each ``pair`` with every opponent, and the record against them, of whichever player has met fewer.
+
+    ``pairs`` have players ``a`` and ``b``; ``many`` is the one who has met more.  Pairs with a player who has no
+    record are left out.
+    """
+    met = records.groupBy("player").agg(F.count(F.lit(1)).alias("met"))
+    known = pairs.join(met.toDF("a", "a_met"), "a").join(met.toDF("b", "b_met"), "b")
+    a_is_few = F.col("a_met") <= F.col("b_met")
+    few, many = F.when(a_is_few, F.col("a")).otherwise(F.col("b")), F.when(a_is_few, F.col("b")).otherwise(F.col("a"))
+    sided = known.select("pair", few.alias("few"), many.alias("many"), a_is_few.alias("a_is_few"))
+    return sided.join(records.toDF("few", "opponent", "few_matches", "few_wins"), "few").drop("few")
+
+
 def common_opponents(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """How both players of each pair did against the opponents that both have met.
 
     ``rows`` has one row per player and match.  The records are added up per player and opponent first, so a
-    pair meets each opponent once, however many matches there were.
+    pair meets each opponent once, however many matches there were.  The opponents of the player who has met
+    fewer are looked up among the other's, so one who has met nearly everyone adds no more rows to a pair.
+    Players and pairs are numbered, which keeps these many rows short.
     """
     known = rows.filter((F.col("player_name") != F.col("opponent_name")) & ~F.array_contains(F.array("player_name", "opponent_name"), UNKNOWN_PLAYER))
-    records = known.groupBy("player_name", "opponent_name").agg(F.count(F.lit(1)).alias("matches"), F.sum(F.col("won_match").cast("long")).alias("wins"))
-    a = records.toDF("player_a", "opponent", "a_matches", "a_wins")
-    b = records.toDF("player_b", "opponent", "b_matches", "b_wins")
-    both = pairs.join(a, "player_a").join(b, ["player_b", "opponent"])
+    named = materialize(known.groupBy("player_name", "opponent_name").agg(F.count(F.lit(1)).alias("matches"), F.sum(F.col("won_match").cast("long")).alias("wins")))
+    # Everyone met somebody, so every opponent is a player too.
+    numbers = materialize(named.select("player_name").distinct().withColumn("number", F.monotonically_increasing_id()))
+    records = named.join(numbers.toDF("player_name", "player"), "player_name").join(numbers.toDF("opponent_name", "opponent"), "opponent_name")
+    records = materialize(records.select("player", "opponent", "matches", "wins"))
+    pairs = materialize(pairs.withColumn("pair", F.monotonically_increasing_id()))
+    numbered = pairs.join(numbers.toDF("player_a", "a"), "player_a").join(numbers.toDF("player_b", "b"), "player_b").select("pair", "a", "b")
+    both = opponents_of_fewer(numbered, records).join(records.toDF("many", "opponent", "many_matches", "many_wins"), ["many", "opponent"])
+    sides = {"a": ("few", "many"), "b": ("many", "few")}
+    both = both.select("pair", *[
+        F.when(F.col("a_is_few"), F.col(f"{own}_{c}")).otherwise(F.col(f"{other}_{c}")).alias(f"{s}_{c}")
+        for s, (own, other) in sides.items() for c in ("matches", "wins")
+    ])
     sums = [F.sum(f"{s}_{c}").alias(f"{s}_{c}") for s in "ab" for c in ("matches", "wins")]
     rates = [F.avg(F.col(f"{s}_wins") / F.col(f"{s}_matches")).alias(f"{s}_win_rate") for s in "ab"]
-    met = both.groupBy("player_a", "player_b").agg(F.count(F.lit(1)).alias("common_opponents"), *sums, *rates)
-    return pairs.join(met, ["player_a", "player_b"], "left").fillna(0, ["common_opponents", "a_matches", "a_wins", "b_matches", "b_wins"])
+    met = both.groupBy("pair").agg(F.count(F.lit(1)).alias("common_opponents"), *sums, *rates)
+    return pairs.join(met, "pair", "left").drop("pair").fillna(0, ["common_opponents", "a_matches", "a_wins", "b_matches", "b_wins"])
 
 
 def compare_players(pairs: DataFrame, players: DataFrame) -> DataFrame:

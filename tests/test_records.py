@@ -52,3 +52,9 @@ def test_a_large_player_lookup_is_joined_without_broadcast(spark, small):
         assert sorted(map(str, features.attach_player_stats(spark, small).collect())) == expected
     finally:
         spark.conf.unset("courtside.broadcast.maxBytes")
+
+
+def test_a_player_who_met_everyone_adds_few_rows(spark):
+    met = spark.range(1, 201).selectExpr("inline(array(struct(0L as player, id as opponent, 1L as matches, 1L as wins), struct(id, 0L, 1L, 0L)))")
+    pairs = spark.range(1, 201).selectExpr("id as pair", "0L as a", "id as b")
+    assert records.opponents_of_fewer(pairs, met).count() == 200
