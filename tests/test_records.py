@@ -55,6 +55,6 @@ def test_a_large_player_lookup_is_joined_without_broadcast(spark, small):
 
 
 def test_a_player_who_met_everyone_adds_few_rows(spark):
-    met = spark.range(1, 201).selectExpr("inline(array(struct(0L as player, id as opponent, 1L as matches, 1L as wins), struct(id, 0L, 1L, 0L)))")
-    pairs = spark.range(1, 201).selectExpr("id as pair", "0L as a", "id as b")
+    met = spark.createDataFrame([r for i in range(1, 201) for r in ((0, i, 1, 1), (i, 0, 1, 0))], "player long, opponent long, matches long, wins long")
+    pairs = spark.createDataFrame([(i, 0, i) for i in range(1, 201)], "pair long, a long, b long")
     assert records.opponents_of_fewer(pairs, met).count() == 200
