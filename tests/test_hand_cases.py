@@ -189,3 +189,24 @@ def test_nearest_k_orders_by_distance_then_donor():
     idx, d = impute.nearest_k(dist, 3)
     assert idx.tolist() == [[4, 1, 3], [0, 1, 2]]
     assert d.tolist() == [[0.5, 1.0, 1.0], [2.0, 2.0, 2.0]]
+
+
+def test_one_row_at_a_time_fills_as_a_block_does():
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    donors = rng.normal(size=(900, 6)).round(1)
+    donors[np.ix_(rng.random(900) < 0.9, [3, 4])] = np.nan  # few donors have them, so all must be searched
+    donors[rng.random(900) < 0.2, 5] = np.nan
+    rows = rng.normal(size=(40, 6)).round(1)
+    rows[:, 3:] = np.nan
+    rows[:5] = np.where(np.isnan(rows[:5]), np.nan, donors[:5])  # at distance 0
+    rows[5] = np.nan
+    dist = impute._distances(rows, donors)
+    wanted = {c: impute.fill_block(dist, donors[:, c], ~np.isnan(donors[:, c]), 5) for c in (3, 4, 5)}
+    sample = impute.Donors(donors)
+    for i, row in enumerate(rows):
+        for columns, found, distance in sample.nearest(row, np.array([3, 4, 5]), 5):
+            assert found.tolist() == impute._neighbours(dist[i], ~np.isnan(donors[:, columns[0]]), 5).tolist()
+        sample.fill(row, np.array([3, 4, 5]), 5)
+        assert row[3:] == pytest.approx([wanted[c][i] for c in (3, 4, 5)])
