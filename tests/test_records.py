@@ -1,7 +1,10 @@
 """Scores read into sets, players compared with all others, and donors named by their row."""
 
+from pyspark.sql import functions as F
+
 from courtside.operators import records
 from courtside.operators.impute import knn_neighbours
+from courtside.operators.spread import spread
 from courtside.plans import features, roster
 
 MATCHES = "winner_name string, loser_name string, score string, best_of int"
@@ -44,6 +47,11 @@ def test_donors_are_named_by_their_row(spark):
     assert [(r["donor_player_name"], r["donor_match_num"]) for r in found] == [("p2", 2), ("p4", 4)]
 
 
+def test_slow_steps_use_every_core_on_small_tables(spark):
+    dealt = spread(spark.range(1_000)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(dealt) >= spark.sparkContext.defaultParallelism
+
+
 def test_a_large_player_lookup_is_joined_without_broadcast(spark, small):
     matches = features.attach_player_stats(spark, small)
     expected = sorted(map(str, matches.collect()))
