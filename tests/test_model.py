@@ -94,6 +94,13 @@ def test_rows_in_several_blocks_are_one_model(spark, monkeypatch):
     assert len(scores) == 2 and all(r["val_rows"] == 250 and r["accuracy"] > 0.9 for r in scores)
 
 
+def test_a_model_of_the_default_size_has_one_tree_a_round(spark):
+    rows = [(f"k{i}", [float(i % 7), float(i % 3)], i % 2, 1.0, i % 2) for i in range(100)]
+    frame = spark.createDataFrame(rows, "key string, x array<double>, target int, weight double, fold int")
+    c = dict(candidate=0, max_depth=2, learning_rate=0.3, subsample=1.0, colsample_bytree=1.0, gamma=0.0, reg_alpha=0.0, reg_lambda=1.0)
+    assert boosting.grow_models(frame, Budget().rows, [c], [boosting.WHOLE], 3, 1).count() == 3
+
+
 def walk(trees, x):
     """Log odds by following every row from node to node."""
     total, every, inner = np.zeros(len(x)), np.arange(len(x)), trees.cuts.shape[1]
