@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from data_folders import folder
-from courtside.operators import boosting
+from courtside.operators import boosting, reliability
 from courtside.operators import model as ml
 from courtside.operators.boosting import Trees, grow
 from courtside.operators.metrics import log_loss, roc_auc_value
-from courtside.plans.training import Budget, split_matchups, trained_model, training_matchups
-from courtside.sources.storage import materialize
+from courtside.plans.scoring import surface_sweep
+from courtside.plans.training import (
+    Budget, model_roundtrip, split_matchups, train_and_evaluate_at, train_classifier, trained_model, training_matchups,
+)
+from courtside.sources.storage import materialize, new_folder
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +144,15 @@ def test_rows_to_score_are_dealt_evenly(spark):
     rows = spark.range(200_000).repartition(1).selectExpr("id as match_id", "cast(rand(1) as double) as x", "uuid() as note")
     sizes = materialize(ml.spread(rows)).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 150_000
+
+
+@pytest.fixture
+def three_rounds(spark):
+    spark.conf.set("courtside.gbt.rounds", "3")
+    yield
+    spark.conf.unset("courtside.gbt.rounds")
+
+
+def test_holdout_scores_are_those_kept_with_the_model(spark, small, three_rounds):
+    files = train_classifier(spark, small).inputFiles()
+    assert files and all("/holdout/" in f for f in files)
