@@ -156,3 +156,9 @@ def three_rounds(spark):
 def test_holdout_scores_are_those_kept_with_the_model(spark, small, three_rounds):
     files = train_classifier(spark, small).inputFiles()
     assert files and all("/holdout/" in f for f in files)
+
+
+def test_a_saved_copy_is_tried_on_the_kept_holdout(spark, small, three_rounds):
+    scored = model_roundtrip(spark, small)
+    assert scored.inputFiles() and all("/holdout/" in f for f in scored.inputFiles())
+    assert scored.count() > 0 and scored.filter("p_saved != p_loaded").count() == 0
