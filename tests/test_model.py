@@ -162,3 +162,7 @@ def test_a_saved_copy_is_tried_on_the_kept_holdout(spark, small, three_rounds):
     scored = model_roundtrip(spark, small)
     assert scored.inputFiles() and all("/holdout/" in f for f in scored.inputFiles())
     assert scored.count() > 0 and scored.filter("p_saved != p_loaded").count() == 0
+
+
+def test_players_are_refreshed_once_for_a_model(spark, small, three_rounds):
+    assert any("/players/" in f for f in surface_sweep(spark, small).inputFiles())
