@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from data_folders import folder
+from courtside.functions.columns import tag_hash
 from courtside.operators import impute
 from courtside.operators.career import career_stats
 from courtside.operators.history import player_matches, rolling_form
@@ -15,6 +16,7 @@ from courtside.operators.split import stratified_folds, stratified_split
 from courtside.plans.features import matchups_as_stored
 from courtside.plans.matches import load_clean_matches
 from courtside.plans.roster import roster
+from courtside.sources.storage import materialize
 
 
 def skewed(spark, n=3000, seed=7):
@@ -114,6 +116,19 @@ def test_folds_partition_training_rows(spark):
         assert len(counts) == 10 and max(counts) - min(counts) <= 1
 
 
+def test_a_class_is_ranked_by_many_tasks(spark):
+    rows = spark.range(20_000).selectExpr("concat('m', id) as match_id", "cast(id % 2 as int) as target")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        split = materialize(stratified_split(rows))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect()) < 5_000
+    order = Window.partitionBy("target").orderBy(tag_hash("split6", F.col("match_id")), "match_id")
+    assert split.withColumn("rank", F.row_number().over(order)).filter("rank != _class_rank").count() == 0
+    assert split.filter("is_test").count() == 2_000
+
+
 def test_donor_sample_exact_and_reproducible(spark):
     df = skewed(spark, 2000)
     a = impute.sample_donors(df, 150, seed=42)
