@@ -166,3 +166,13 @@ def test_a_saved_copy_is_tried_on_the_kept_holdout(spark, small, three_rounds):
 
 def test_players_are_refreshed_once_for_a_model(spark, small, three_rounds):
     assert any("/players/" in f for f in surface_sweep(spark, small).inputFiles())
+
+
+def test_a_feature_of_few_matches_is_shuffled_in_its_own_task(spark, trained):
+    scored = []
+    original = reliability.auc_by_group
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(reliability, "auc_by_group", lambda df, *by: scored.append(df) or original(df, *by))
+        assert reliability.importance(trained.model, trained.holdout).count() == 18
+    tasks = scored[0].groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("feature").alias("features")).collect()
+    assert len(tasks) > 1 and max(r["features"] for r in tasks) < 19
