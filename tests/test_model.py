@@ -146,6 +146,13 @@ def test_rows_to_score_are_dealt_evenly(spark):
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 150_000
 
 
+def test_all_rows_of_a_fold_are_judged(spark):
+    matchups = split_matchups(training_matchups(spark, folder("sf0.001")))
+    few = train_and_evaluate_at(*matchups, new_folder(spark, "few"), Budget(rounds=3, rows=300))
+    sizes = {r["fold"]: r["count"] for r in matchups[0].groupBy("fold").count().collect()}
+    assert sum(sizes.values()) > 600 and {r.fold: r.val_rows for r in few.cv.collect()} == sizes
+
+
 @pytest.fixture
 def three_rounds(spark):
     spark.conf.set("courtside.gbt.rounds", "3")
