@@ -46,7 +46,9 @@ def player_strength(results: DataFrame) -> DataFrame:
 
     number = players.select("player_id", "number")
     rows = pairs.join(number.toDF("a", "i"), "a").join(number.toDF("b", "j"), "b")
-    rows = rows.select("label", F.col("times").cast("double").alias("times"), difference("i", "j").alias("features")).persist()
+    rows = rows.select("label", F.col("times").cast("double").alias("times"), difference("i", "j").alias("features"))
+    # Every step of the regression moves one number per player and partition.
+    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
     total = rows.agg(F.sum("times")).first()[0]
     # The regression divides the loss, but not the penalty, by the number of results.
     regression = LogisticRegression(
