@@ -2,8 +2,11 @@
 column pruning at the scan."""
 
 from data_folders import folder
+from courtside.operators.history import player_matches
 from courtside.plans.analysis import career_table
 from courtside.plans.features import matchups_as_stored
+from courtside.plans.matches import load_clean_matches
+from courtside.plans.roster import load_audit
 
 
 def plan_text(df) -> str:
@@ -27,3 +30,13 @@ def test_scans_read_only_needed_columns(spark):
 def test_matchups_broadcast_the_player_lookup(spark):
     plan = plan_text(matchups_as_stored(spark, folder("sf0.01")))
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_counting_player_rows_reads_names_only(spark):
+    counted = player_matches(load_clean_matches(spark, folder("sf0.01"))).groupBy("player_name").count()
+    scans = [line for line in plan_text(counted).splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+    assert scans and all("winner_name" in s and "w_ace" not in s and "_rank" not in s for s in scans)
+
+
+def test_audit_counts_matchups_without_new_lookups(spark):
+    assert plan_text(load_audit(spark, folder("sf0.001"))).count("BroadcastHashJoin") == 2  # of the skipped matches
