@@ -3,7 +3,7 @@ column pruning at the scan."""
 
 from data_folders import folder
 from courtside.operators.history import player_matches
-from courtside.plans.analysis import career_table
+from courtside.plans.analysis import analyse, career_table
 from courtside.plans.features import matchups_as_stored
 from courtside.plans.matches import load_clean_matches
 from courtside.plans.roster import load_audit
@@ -40,3 +40,8 @@ def test_counting_player_rows_reads_names_only(spark):
 
 def test_audit_counts_matchups_without_new_lookups(spark):
     assert plan_text(load_audit(spark, folder("sf0.001"))).count("BroadcastHashJoin") == 2  # of the skipped matches
+
+
+def test_analysis_computes_the_rolling_table_once(spark):
+    result = analyse(load_clean_matches(spark, folder("sf0.001")))
+    assert all("Window" not in plan_text(df) for df in (result.rolling, result.career))
