@@ -3,6 +3,7 @@ column pruning at the scan."""
 
 from data_folders import folder
 from courtside.operators.history import player_matches
+from courtside.operators.impute import encode_categories
 from courtside.plans.analysis import analyse, career_table
 from courtside.plans.features import matchups_as_stored
 from courtside.plans.matches import load_clean_matches
@@ -45,3 +46,10 @@ def test_audit_counts_matchups_without_new_lookups(spark):
 def test_analysis_computes_the_rolling_table_once(spark):
     result = analyse(load_clean_matches(spark, folder("sf0.001")))
     assert all("Window" not in plan_text(df) for df in (result.rolling, result.career))
+
+
+def test_categories_are_found_in_one_pass(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x")], "player_name string, seq long, surface string")
+    coded = encode_categories(rows)
+    assert "Aggregate" not in plan_text(coded)
+    assert {(r["value"], r["code"]) for r in coded.filter("column = 'surface'").collect()} == {("x", 0), ("y", 1)}
