@@ -2,7 +2,7 @@
 column pruning at the scan."""
 
 from data_folders import folder
-from courtside.operators.history import player_matches
+from courtside.operators.history import player_matches, rolling_table
 from courtside.operators.impute import encode_categories
 from courtside.plans.analysis import analyse, career_table
 from courtside.plans.features import matchups_as_stored
@@ -53,3 +53,8 @@ def test_categories_are_found_in_one_pass(spark):
     coded = encode_categories(rows)
     assert "Aggregate" not in plan_text(coded)
     assert {(r["value"], r["code"]) for r in coded.filter("column = 'surface'").collect()} == {("x", 0), ("y", 1)}
+
+
+def test_win_rates_cost_the_same_for_any_window(spark):
+    rates = rolling_table(load_clean_matches(spark, folder("sf0.001"))).select("rolling_win_rate", "rolling_win_rate_clay")
+    assert "RowFrame, -19" not in plan_text(rates)
