@@ -4,6 +4,7 @@ column pruning at the scan."""
 from data_folders import folder
 from courtside.operators.history import player_matches, rolling_table
 from courtside.operators.impute import encode_categories
+from courtside.operators.pre_match import statistics_before
 from courtside.plans.analysis import analyse, career_table
 from courtside.plans.features import matchups_as_stored
 from courtside.plans.matches import load_clean_matches
@@ -58,3 +59,8 @@ def test_categories_are_found_in_one_pass(spark):
 def test_win_rates_cost_the_same_for_any_window(spark):
     rates = rolling_table(load_clean_matches(spark, folder("sf0.001"))).select("rolling_win_rate", "rolling_win_rate_clay")
     assert "RowFrame, -19" not in plan_text(rates)
+
+
+def test_statistics_before_a_match_need_no_join(spark):
+    plan = plan_text(statistics_before(load_clean_matches(spark, folder("sf0.001"))))
+    assert "Join" not in plan and plan.count("Exchange") == 2
